@@ -1,0 +1,113 @@
+-- Strictly reconstructed intervals of single-label, left-censored and parallel scopes.
+WITH ev AS (
+    SELECT DISTINCT * FROM label_change_log
+    WHERE team = 'AML' AND owner_entity_type = 'PROFILE'
+      AND entity_type IN ('TRANSFER', 'CARD_TRANSACTION', 'DIRECT_DEBIT_TRANSACTION')
+      AND owner_entity_id IS NOT NULL AND owner_entity_type IS NOT NULL AND entity_id IS NOT NULL
+      AND entity_type IS NOT NULL AND team IS NOT NULL
+),
+o AS (
+    SELECT *,
+        CASE event_type WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END AS d,
+        row_number() OVER s AS seq,
+        lag(label) OVER s AS prev,
+        sum(CASE event_type WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END)
+            OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after,
+        sum(CASE event_type WHEN 'INSERT' THEN 1 ELSE 0 END)
+            OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lc,
+        coalesce(sum(CASE event_type WHEN 'DELETE' THEN 1 ELSE 0 END)
+            OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_del
+    FROM ev
+    WINDOW s AS (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team
+                 ORDER BY created_at ASC NULLS LAST, id)
+),
+d AS (
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team,
+        min(after - d) AS mb, max(after) AS ma,
+        count(*) FILTER (WHERE event_type = 'INSERT') AS ins,
+        count(*) FILTER (WHERE event_type = 'UPDATE') AS upd,
+        count(*) FILTER (WHERE created_at IS NULL) AS nts,
+        count(*) FILTER (WHERE event_type = 'UPDATE' AND after <> 1) AS bad,
+        max(CASE WHEN seq = 1 THEN event_type END) AS first_type
+    FROM o GROUP BY ALL
+),
+c AS (
+    SELECT *, CASE
+        WHEN nts > 0 OR first_type <> 'INSERT' OR mb < 0 THEN 'INCOMPLETE_HISTORY'
+        WHEN ma > 1 AND upd > 0 THEN 'AMBIGUOUS_PARALLEL_UPDATE'
+        WHEN bad > 0 THEN 'INCOMPLETE_HISTORY'
+        WHEN ma > 1 THEN 'EXACT_PARALLEL_NO_UPDATE'
+        ELSE 'EXACT_SINGLE_ACTIVE_LABEL' END AS st
+    FROM d
+),
+e AS (
+    SELECT o.*, c.st, c.first_type, c.ins, c.nts
+    FROM o JOIN c USING (owner_entity_id, owner_entity_type, entity_id, entity_type, team)
+),
+single_kept AS (
+    SELECT * FROM e WHERE st = 'EXACT_SINGLE_ACTIVE_LABEL'
+      AND (event_type IN ('INSERT', 'DELETE') OR (event_type = 'UPDATE' AND label IS DISTINCT FROM prev))
+),
+single_iv AS (
+    SELECT *, CAST(lc AS BIGINT) AS lifecycle_number, 'EXACT_SINGLE_ACTIVE_LABEL' AS status,
+        coalesce(lead(created_at) OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, lc
+                                        ORDER BY created_at ASC NULLS LAST, id),
+                 TIMESTAMP '9999-01-01 00:00:00') AS to_ts
+    FROM single_kept
+),
+cens_kept AS (
+    SELECT * FROM e WHERE st = 'INCOMPLETE_HISTORY' AND first_type = 'UPDATE' AND ins = 0 AND nts = 0
+      AND prior_del = 0
+      AND (event_type = 'DELETE' OR (event_type = 'UPDATE' AND (seq = 1 OR label IS DISTINCT FROM prev)))
+),
+cens_iv AS (
+    SELECT *, CAST(0 AS BIGINT) AS lifecycle_number, 'LEFT_CENSORED_UPDATE_START' AS status,
+        coalesce(lead(created_at) OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team
+                                        ORDER BY created_at ASC NULLS LAST, id),
+                 TIMESTAMP '9999-01-01 00:00:00') AS to_ts
+    FROM cens_kept
+),
+par_ins AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team
+                                 ORDER BY created_at ASC NULLS LAST, id) AS pos,
+              row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, label
+                                 ORDER BY created_at ASC NULLS LAST, id) AS occ
+    FROM e WHERE st = 'EXACT_PARALLEL_NO_UPDATE' AND event_type = 'INSERT'
+),
+par_del AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, label
+                                 ORDER BY created_at ASC NULLS LAST, id) AS occ
+    FROM e WHERE st = 'EXACT_PARALLEL_NO_UPDATE' AND event_type = 'DELETE'
+),
+par_iv AS (
+    SELECT i.*, CAST(i.pos AS BIGINT) AS lifecycle_number, 'EXACT_PARALLEL_NO_UPDATE' AS status,
+        coalesce(d.created_at, TIMESTAMP '9999-01-01 00:00:00') AS to_ts
+    FROM par_ins i LEFT JOIN par_del d
+      ON d.owner_entity_id = i.owner_entity_id AND d.owner_entity_type = i.owner_entity_type
+     AND d.entity_id = i.entity_id AND d.entity_type = i.entity_type AND d.team = i.team
+     AND d.label = i.label AND d.occ = i.occ
+),
+u AS (
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+           actor, actor_type, event_type, id, created_at, to_ts, status
+    FROM single_iv WHERE event_type IN ('INSERT', 'UPDATE')
+    UNION ALL
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+           actor, actor_type, event_type, id, created_at, to_ts, status
+    FROM cens_iv WHERE event_type = 'UPDATE'
+    UNION ALL
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+           actor, actor_type, event_type, id, created_at, to_ts, status
+    FROM par_iv
+)
+SELECT
+    md5(owner_entity_id || '|' || owner_entity_type || '|' || entity_id || '|' || entity_type || '|' || team
+        || '|' || CAST(lifecycle_number AS VARCHAR)) AS label_lifecycle_key,
+    md5(owner_entity_id || '|' || owner_entity_type || '|' || entity_id || '|' || entity_type || '|' || team
+        || '|' || CAST(id AS VARCHAR)) AS label_value_interval_key,
+    owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+    actor AS interval_started_by, actor_type AS interval_start_actor_type,
+    event_type AS interval_start_event_type, id AS interval_start_event_id,
+    created_at AS label_value_active_from, to_ts AS label_value_active_to,
+    status AS reconstruction_status
+FROM u
