@@ -66,42 +66,45 @@ def live_links(links: DataFrame) -> DataFrame:
 
 
 def lifecycle_label_ids(intervals: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per strict interval and recovered label id (NULL id when none).
+    """Strict intervals with their recovered label id (one row per interval and id).
 
     Open intervals match live registry rows on scope and label; every id found
-    for any open interval of a lifecycle is given to all its intervals.
+    for any open interval of a lifecycle is given to all its intervals, and a
+    lifecycle without one keeps a single row with a NULL id.  The result keeps
+    every interval column and is hash-partitioned by the lifecycle key, which
+    the lifecycle-level steps below reuse without another exchange.
     """
     open_intervals = intervals.where(is_open("label_value_active_to")) \
         .select("label_lifecycle_key", *SCOPE, "label")
     ids = open_intervals.join(live_registry(registry), [*SCOPE, "label"]) \
         .select("label_lifecycle_key", "label_id").distinct()
-    return (
-        intervals.select("label_value_interval_key", "label_lifecycle_key", "label_value_active_to")
-        .join(ids, "label_lifecycle_key", "left")
-        .select(
-            "label_value_interval_key", "label_lifecycle_key", "label_id",
-            (is_open("label_value_active_to") & F.col("label_id").isNotNull()).alias("is_currently_active"),
-        )
-    )
+    return intervals.join(ids, "label_lifecycle_key", "left").withColumn(
+        "is_currently_active", is_open("label_value_active_to") & F.col("label_id").isNotNull())
 
 
-def lifecycle_summaries(intervals: DataFrame, ids: DataFrame) -> DataFrame:
-    """Per (lifecycle, label id): first observed time and the event type that started it.
+def with_lifecycle_summary(ids: DataFrame) -> DataFrame:
+    """Add each (lifecycle, label id)'s first observed time and starting event type.
 
-    Ties on the start time go to the smaller start event id.
+    Ties on the start time go to the smaller start event id.  A window over the
+    lifecycle key keeps the rows in place (no aggregate joined back).
     """
-    joined = ids.select("label_value_interval_key", "label_id").join(
-        intervals.select("label_value_interval_key", "label_lifecycle_key", "label_value_active_from",
-                         "interval_start_event_type", "interval_start_event_id"),
-        "label_value_interval_key")
-    return joined.groupBy("label_lifecycle_key", "label_id").agg(
-        F.min("label_value_active_from").alias("label_lifecycle_created_at"),
+    w = Window.partitionBy("label_lifecycle_key", "label_id")
+    return ids.select(
+        "*",
+        F.min("label_value_active_from").over(w).alias("label_lifecycle_created_at"),
         F.min_by("interval_start_event_type",
-                 F.struct("label_value_active_from", "interval_start_event_id"))
+                 F.struct("label_value_active_from", "interval_start_event_id")).over(w)
         .alias("label_lifecycle_start_event_type"),
     )
 
 
+def lifecycle_summaries(ids_with_summary: DataFrame) -> DataFrame:
+    """One row per (lifecycle, label id) with its first time and starting event type."""
+    return ids_with_summary.select(
+        "label_lifecycle_key", "label_id", "label_lifecycle_created_at",
+        "label_lifecycle_start_event_type").distinct()
+
+
 def case_candidates(summaries: DataFrame, links: DataFrame) -> DataFrame:
     """Lifecycles with a label id expanded to their live case links, ranked by link time."""
     w = Window.partitionBy("label_lifecycle_key").orderBy(
@@ -149,11 +152,10 @@ def lifecycle_case_summary(candidates: DataFrame) -> DataFrame:
     )
 
 
-def attribution_status(ids: DataFrame, summaries: DataFrame, case_summary: DataFrame) -> DataFrame:
-    """Case-attribution status per (interval, label id), by ordered rules."""
-    s = summaries.select("label_lifecycle_key", "label_id", "label_lifecycle_start_event_type")
-    c = case_summary.select("label_lifecycle_key", "same_day_case_count",
-                            F.lit(True).alias("_has_links"))
+def attribution_status(ids_with_summary: DataFrame, case_summary: DataFrame) -> DataFrame:
+    """Add the case-attribution status per (interval, label id), by ordered rules,
+    and the lifecycle's case summary columns (NULL when it has no live link)."""
+    c = case_summary.withColumn("_has_links", F.lit(True))
     status = (
         F.when(F.col("label_id").isNull(), NO_LABEL_ID)
         .when(F.col("label_lifecycle_start_event_type") != INSERT, ORIGIN_EVENT_NOT_OBSERVED)
@@ -162,22 +164,13 @@ def attribution_status(ids: DataFrame, summaries: DataFrame, case_summary: DataF
         .when(F.col("same_day_case_count") > 1, MULTIPLE_SAME_DAY_CASES)
         .otherwise(LATER_CASE_ASSOCIATION_ONLY)
     )
-    return (
-        ids.join(s, ["label_lifecycle_key", "label_id"], "left")
-        .join(c, "label_lifecycle_key", "left")
-        .select("label_value_interval_key", "label_lifecycle_key", "label_id", "is_currently_active",
-                status.alias("case_attribution_status"))
-    )
+    return ids_with_summary.join(c, "label_lifecycle_key", "left") \
+        .withColumn("case_attribution_status", status).drop("_has_links")
 
 
-def assemble_history(intervals: DataFrame, statuses: DataFrame, case_summary: DataFrame,
-                     unresolved: DataFrame) -> DataFrame:
+def assemble_history(attributed: DataFrame, unresolved: DataFrame) -> DataFrame:
     """Interval rows with ids, case summary and status, plus unresolved placeholders."""
-    resolved = (
-        statuses.join(intervals.drop("label_lifecycle_key", "lifecycle_number"), "label_value_interval_key")
-        .join(case_summary, "label_lifecycle_key", "left")
-    )
-    return conform(resolved).unionByName(conform(unresolved))
+    return conform(attributed).unionByName(conform(unresolved))
 
 
 def conform(df: DataFrame) -> DataFrame:

@@ -85,22 +85,23 @@ def annotate_events(events: DataFrame) -> DataFrame:
     * ``lifecycle_created_at``: the lifecycle's earliest INSERT time, else its earliest event time.
     """
     et = F.col("event_type")
-    delta = F.when(et == INSERT, 1).when(et == DELETE, -1).otherwise(0)
-    out = (
-        events
-        .withColumn("active_delta", delta.cast("bigint"))
-        .withColumn("event_sequence", F.row_number().over(ordered_window()))
-        .withColumn("previous_label", F.lag("label").over(ordered_window()))
-        .withColumn("lifecycle_number", F.sum(F.when(et == INSERT, 1).otherwise(0).cast("bigint")).over(running()))
-        .withColumn("active_after", F.sum("active_delta").over(running()))
+    delta = F.when(et == INSERT, 1).when(et == DELETE, -1).otherwise(0).cast("bigint")
+    is_insert = F.when(et == INSERT, 1).otherwise(0).cast("bigint")
+    # One select per window spec, so each spec is a single Window operator.
+    ordered = events.withColumn("active_delta", delta).select(
+        "*",
+        F.row_number().over(ordered_window()).alias("event_sequence"),
+        F.lag("label").over(ordered_window()).alias("previous_label"),
+        F.sum(is_insert).over(running()).alias("lifecycle_number"),
+        F.sum("active_delta").over(running()).alias("active_after"),
     )
     lifecycle = scope_window("lifecycle_number")
-    return out.withColumn(
-        "lifecycle_created_at",
+    return ordered.select(
+        "*",
         F.coalesce(
             F.min(F.when(et == INSERT, F.col("created_at"))).over(lifecycle),
             F.min("created_at").over(lifecycle),
-        ),
+        ).alias("lifecycle_created_at"),
     )
 
 
@@ -111,18 +112,17 @@ def add_scope_diagnostics(annotated: DataFrame) -> DataFrame:
     """
     w = scope_window()
     et = F.col("event_type")
-    out = (
-        annotated
-        .withColumn("min_active_before", F.min(F.col("active_after") - F.col("active_delta")).over(w))
-        .withColumn("max_active_after", F.max("active_after").over(w))
-        .withColumn("active_count_range", F.max("active_after").over(w) - F.min("active_after").over(w))
-        .withColumn("insert_count", count_where(et == INSERT).over(w))
-        .withColumn("delete_count", count_where(et == DELETE).over(w))
-        .withColumn("update_count", count_where(et == UPDATE).over(w))
-        .withColumn("null_timestamp_count", count_where(F.col("created_at").isNull()).over(w))
-        .withColumn("invalid_update_count",
-                    count_where((et == UPDATE) & (F.col("active_after") != 1)).over(w))
-        .withColumn("first_event_type", F.max(F.when(F.col("event_sequence") == 1, et)).over(w))
+    out = annotated.select(
+        "*",
+        F.min(F.col("active_after") - F.col("active_delta")).over(w).alias("min_active_before"),
+        F.max("active_after").over(w).alias("max_active_after"),
+        (F.max("active_after").over(w) - F.min("active_after").over(w)).alias("active_count_range"),
+        count_where(et == INSERT).over(w).alias("insert_count"),
+        count_where(et == DELETE).over(w).alias("delete_count"),
+        count_where(et == UPDATE).over(w).alias("update_count"),
+        count_where(F.col("created_at").isNull()).over(w).alias("null_timestamp_count"),
+        count_where((et == UPDATE) & (F.col("active_after") != 1)).over(w).alias("invalid_update_count"),
+        F.max(F.when(F.col("event_sequence") == 1, et)).over(w).alias("first_event_type"),
     )
     return add_status(out)
 

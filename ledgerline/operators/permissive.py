@@ -46,13 +46,14 @@ def mark_starts_and_ends(annotated: DataFrame) -> DataFrame:
     is_start = (et == INSERT) | ((et == UPDATE) & changed)
     is_end = (et == DELETE) | ((et == UPDATE) & F.col("previous_label").isNotNull() & changed)
     ended_label = F.when(et == UPDATE, F.col("previous_label")).otherwise(F.col("label"))
-    return (
-        annotated
-        .withColumn("is_start", is_start)
-        .withColumn("is_end", is_end)
-        .withColumn("ended_label", ended_label)
-        .withColumn("start_seq", F.sum(F.col("is_start").cast("bigint")).over(running("label")))
-        .withColumn("end_seq", F.sum(F.col("is_end").cast("bigint")).over(running("ended_label")))
+    flagged = annotated.select("*", is_start.alias("is_start"), is_end.alias("is_end"),
+                               ended_label.alias("ended_label"))
+    return flagged.select(
+        "*",
+        F.sum(F.col("is_start").cast("bigint")).over(running("label")).alias("start_seq"),
+    ).select(
+        "*",
+        F.sum(F.col("is_end").cast("bigint")).over(running("ended_label")).alias("end_seq"),
     )
 
 
@@ -83,14 +84,13 @@ def pair_occurrences(marked: DataFrame) -> DataFrame:
     def from_end(c: str):
         return F.when(pairable, F.max(F.when(is_end_role, F.col(c))).over(w))
 
-    return (
-        expanded
-        .withColumn("end_created_at", from_end("created_at"))
-        .withColumn("end_actor", from_end("actor"))
-        .withColumn("end_event_type", from_end("event_type"))
-        .withColumn("end_event_id", from_end("id"))
-        .where(F.col("role") == "S")
-    )
+    return expanded.select(
+        "*",
+        from_end("created_at").alias("end_created_at"),
+        from_end("actor").alias("end_actor"),
+        from_end("event_type").alias("end_event_type"),
+        from_end("id").alias("end_event_id"),
+    ).where(F.col("role") == "S")
 
 
 def intervals_from_pairs(paired: DataFrame) -> DataFrame:

@@ -31,14 +31,11 @@ from ledgerline.functions.expressions import (
     surrogate_key,
 )
 from ledgerline.operators.events import (
-    AMBIGUOUS_PARALLEL_UPDATE,
     EXACT_PARALLEL_NO_UPDATE,
     EXACT_SINGLE_ACTIVE_LABEL,
-    INCOMPLETE_HISTORY,
     LEFT_CENSORED_UPDATE_START,
     ordered_window,
     running,
-    scope_rows,
 )
 
 STRICT_INTERVAL_COLUMNS = (
@@ -53,7 +50,11 @@ UNRESOLVED_ATTRIBUTION = "LABEL_HISTORY_UNRESOLVED"
 
 
 def kept_events(status_events: DataFrame) -> DataFrame:
-    """Events that start or end a strict interval, tagged with their path."""
+    """Events that start or end a strict interval, tagged with their path.
+
+    Unresolved scopes keep their first event only, as the carrier of their
+    placeholder row, so intervals and placeholders come out of one pass.
+    """
     et = F.col("event_type")
     status = F.col("reconstruction_status")
     changed = changed_from("label", "previous_label")
@@ -62,6 +63,7 @@ def kept_events(status_events: DataFrame) -> DataFrame:
         F.when(status == EXACT_SINGLE_ACTIVE_LABEL, F.lit("single"))
         .when(F.col("is_left_censored"), F.lit("censored"))
         .when(status == EXACT_PARALLEL_NO_UPDATE, F.lit("parallel"))
+        .otherwise(F.lit("unresolved"))
     )
     keep = (
         F.when(F.col("path") == "single",
@@ -71,13 +73,11 @@ def kept_events(status_events: DataFrame) -> DataFrame:
               & ((et == DELETE)
                  | ((et == UPDATE) & ((F.col("event_sequence") == 1) | changed))))
         .when(F.col("path") == "parallel", et.isin(INSERT, DELETE))
-        .otherwise(F.lit(False))
+        .otherwise(F.col("event_sequence") == 1)
     )
     return (
         status_events
-        .withColumn("path", path)
-        .where(F.col("path").isNotNull())
-        .withColumn("prior_delete_count", count_where(et == DELETE).over(before))
+        .select("*", path.alias("path"), count_where(et == DELETE).over(before).alias("prior_delete_count"))
         .where(keep)
     )
 
@@ -99,54 +99,73 @@ def close_intervals(kept: DataFrame) -> DataFrame:
     starts = (
         F.when(path == "single", et.isin(INSERT, UPDATE))
         .when(path == "censored", et == UPDATE)
-        .otherwise(et == INSERT)
+        .when(path == "parallel", et == INSERT)
+        .otherwise(F.lit(True))
     )
     return (
         kept
-        .withColumn("next_at", next_at)
-        .withColumn("occurrence", occurrence)
-        .withColumn("paired_delete_at", paired_delete_at)
+        .select("*", next_at.alias("next_at"))
+        .select("*", occurrence.alias("occurrence"))
+        .select("*", paired_delete_at.alias("paired_delete_at"))
         .where(starts)
         .withColumn("label_value_active_to", F.coalesce(end_at, open_end()))
     )
 
 
-def keyed_intervals(closed: DataFrame) -> DataFrame:
-    status = F.when(F.col("path") == "censored", F.lit(LEFT_CENSORED_UPDATE_START)) \
+def keyed_rows(closed: DataFrame) -> DataFrame:
+    """Interval rows with their keys, and placeholder rows of unresolved scopes."""
+    path = F.col("path")
+    interval = path != "unresolved"
+    status = F.when(path == "censored", F.lit(LEFT_CENSORED_UPDATE_START)) \
         .otherwise(F.col("reconstruction_status"))
-    lifecycle = F.when(F.col("path") == "censored", F.lit(0).cast("bigint")) \
+    lifecycle = F.when(path == "censored", F.lit(0).cast("bigint")) \
         .otherwise(F.col("lifecycle_number"))
+
+    def only_interval(c):
+        return F.when(interval, c)
+
     return closed.select(
-        surrogate_key(*SCOPE, lifecycle).alias("label_lifecycle_key"),
-        surrogate_key(*SCOPE, "id").alias("label_value_interval_key"),
+        F.when(interval, surrogate_key(*SCOPE, lifecycle))
+        .otherwise(surrogate_key(*SCOPE, F.lit("UNRESOLVED"))).alias("label_lifecycle_key"),
+        only_interval(surrogate_key(*SCOPE, "id")).alias("label_value_interval_key"),
         *SCOPE,
-        "label",
-        lifecycle.alias("lifecycle_number"),
-        F.col("actor").alias("interval_started_by"),
-        F.col("actor_type").alias("interval_start_actor_type"),
-        F.col("event_type").alias("interval_start_event_type"),
-        F.col("id").alias("interval_start_event_id"),
-        F.col("created_at").alias("label_value_active_from"),
-        "label_value_active_to",
+        only_interval(F.col("label")).alias("label"),
+        only_interval(lifecycle).alias("lifecycle_number"),
+        only_interval(F.col("actor")).alias("interval_started_by"),
+        only_interval(F.col("actor_type")).alias("interval_start_actor_type"),
+        only_interval(F.col("event_type")).alias("interval_start_event_type"),
+        only_interval(F.col("id")).alias("interval_start_event_id"),
+        only_interval(F.col("created_at")).alias("label_value_active_from"),
+        only_interval(F.col("label_value_active_to")).alias("label_value_active_to"),
         status.alias("reconstruction_status"),
+        interval.alias("is_interval"),
+    )
+
+
+def reconstruct(status_events: DataFrame) -> DataFrame:
+    """Strict intervals and unresolved placeholders in one pass (``is_interval`` tells them apart)."""
+    return keyed_rows(close_intervals(kept_events(status_events)))
+
+
+def intervals_of(rows: DataFrame) -> DataFrame:
+    """The interval rows of ``reconstruct``'s output."""
+    return rows.where(F.col("is_interval")).select(*STRICT_INTERVAL_COLUMNS)
+
+
+def unresolved_of(rows: DataFrame) -> DataFrame:
+    """The unresolved placeholder rows of ``reconstruct``'s output."""
+    return rows.where(~F.col("is_interval")).select(
+        "label_lifecycle_key", *SCOPE, "reconstruction_status",
+        F.lit(False).alias("is_currently_active"),
+        F.lit(UNRESOLVED_ATTRIBUTION).alias("case_attribution_status"),
     )
 
 
 def strict_intervals(status_events: DataFrame) -> DataFrame:
     """All strictly reconstructed intervals with lifecycle and interval keys."""
-    return keyed_intervals(close_intervals(kept_events(status_events)))
+    return intervals_of(reconstruct(status_events))
 
 
 def unresolved_scopes(status_events: DataFrame) -> DataFrame:
     """One placeholder row per ambiguous, or incomplete and not censored, scope."""
-    scopes = scope_rows(status_events, ("reconstruction_status", "is_left_censored"))
-    return scopes.where(
-        (F.col("reconstruction_status") == AMBIGUOUS_PARALLEL_UPDATE)
-        | ((F.col("reconstruction_status") == INCOMPLETE_HISTORY) & ~F.col("is_left_censored"))
-    ).select(
-        surrogate_key(*SCOPE, F.lit("UNRESOLVED")).alias("label_lifecycle_key"),
-        *SCOPE,
-        "reconstruction_status",
-        F.lit(False).alias("is_currently_active"),
-        F.lit(UNRESOLVED_ATTRIBUTION).alias("case_attribution_status"),
-    )
+    return unresolved_of(reconstruct(status_events))

@@ -15,10 +15,11 @@ from ledgerline.operators.attribution import (
     lifecycle_case_summary,
     lifecycle_label_ids,
     lifecycle_summaries,
+    with_lifecycle_summary,
 )
 from ledgerline.operators.events import DIAGNOSTIC_COLUMNS, scope_rows, strict_events
 from ledgerline.operators.quality import validate_history
-from ledgerline.operators.strict import STRICT_INTERVAL_COLUMNS, strict_intervals, unresolved_scopes
+from ledgerline.operators.strict import STRICT_INTERVAL_COLUMNS, intervals_of, reconstruct, unresolved_of
 from ledgerline.sources.store import TableStore, cut_lineage
 from ledgerline.sources.tables import Sources
 
@@ -55,27 +56,44 @@ class StrictModel:
     """The strict model's intermediate results over one change log."""
 
     events: DataFrame
-    intervals: DataFrame
-    unresolved: DataFrame
+    rows: DataFrame
 
     @classmethod
     def from_log(cls, log: DataFrame, materialize: bool = False) -> "StrictModel":
+        """Classify and reconstruct; ``materialize`` checkpoints the reconstructed
+        rows, which every later step reads several times."""
         events = strict_events(log)
-        intervals = strict_intervals(events)
+        rows = reconstruct(events)
         if materialize:
-            intervals = cut_lineage(intervals)
-        return cls(events, intervals, unresolved_scopes(events))
+            rows = cut_lineage(rows)
+        return cls(events, rows)
 
+    @property
+    def intervals(self) -> DataFrame:
+        return intervals_of(self.rows)
 
-def history_from_model(model: StrictModel, registry: DataFrame, links: DataFrame) -> DataFrame:
-    ids = lifecycle_label_ids(model.intervals, registry)
-    summaries = lifecycle_summaries(model.intervals, ids)
+    @property
+    def unresolved(self) -> DataFrame:
+        return unresolved_of(self.rows)
+
+
+def attributed_intervals(model: StrictModel, registry: DataFrame, links: DataFrame):
+    """Intervals with label ids, lifecycle summary, case summary and status.
+
+    Returns ``(attributed, summaries, case_summary)``.
+    """
+    ids = with_lifecycle_summary(lifecycle_label_ids(model.intervals, registry))
+    summaries = lifecycle_summaries(ids)
     case_summary = lifecycle_case_summary(case_candidates(summaries, links))
-    statuses = attribution_status(ids, summaries, case_summary)
-    return assemble_history(model.intervals, statuses, case_summary, model.unresolved)
+    return attribution_status(ids, case_summary), summaries, case_summary
 
 
-def strict_history(src: Sources, scopes: DataFrame | None = None, materialize: bool = False) -> DataFrame:
+def history_from_model(model: StrictModel, registry: DataFrame, links: DataFrame) -> DataFrame:
+    attributed, _, _ = attributed_intervals(model, registry, links)
+    return assemble_history(attributed, model.unresolved)
+
+
+def strict_history(src: Sources, scopes: DataFrame | None = None, materialize: bool = True) -> DataFrame:
     """Strict history over the whole change log, or over the given scopes' full histories."""
     log = src.change_log()
     if scopes is not None:
@@ -94,7 +112,7 @@ def strict_history_build(spark: SparkSession, source_dir: str,
                          store: TableStore | None = None) -> DataFrame:
     """Strict history of every scope, stored whole."""
     store = store or TableStore.for_source(spark, source_dir)
-    history = strict_history(Sources(spark, source_dir), materialize=True)
+    history = strict_history(Sources(spark, source_dir))
     return store.replace(history, HISTORY_TABLE)
 
 
@@ -165,30 +183,30 @@ def unresolved_scope_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_of(spark, source_dir).unresolved
 
 
-def _attribution_parts(spark: SparkSession, source_dir: str):
+def _attribution(spark: SparkSession, source_dir: str):
     src = Sources(spark, source_dir)
     model = StrictModel.from_log(src.change_log())
-    ids = lifecycle_label_ids(model.intervals, src.label_registry())
-    summaries = lifecycle_summaries(model.intervals, ids)
-    return src, model, ids, summaries
+    return attributed_intervals(model, src.label_registry(), src.label_case_links())
 
 
 def lifecycle_label_ids_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recovered label id per strict interval and whether it is currently active."""
-    _, _, ids, _ = _attribution_parts(spark, source_dir)
-    return ids
+    src = Sources(spark, source_dir)
+    ids = lifecycle_label_ids(StrictModel.from_log(src.change_log()).intervals, src.label_registry())
+    return ids.select("label_value_interval_key", "label_lifecycle_key", "label_id", "is_currently_active")
 
 
 def lifecycle_summaries_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (lifecycle, label id): first observed time and starting event type."""
-    _, _, _, summaries = _attribution_parts(spark, source_dir)
-    return summaries
+    src = Sources(spark, source_dir)
+    ids = lifecycle_label_ids(StrictModel.from_log(src.change_log()).intervals, src.label_registry())
+    return lifecycle_summaries(with_lifecycle_summary(ids))
 
 
 def case_candidates_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifecycles with a label id expanded to their live case links, ranked."""
-    src, _, _, summaries = _attribution_parts(spark, source_dir)
-    return case_candidates(summaries, src.label_case_links())
+    src = Sources(spark, source_dir)
+    return case_candidates(lifecycle_summaries_query(spark, source_dir), src.label_case_links())
 
 
 def lifecycle_case_summary_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,10 +216,8 @@ def lifecycle_case_summary_query(spark: SparkSession, source_dir: str) -> DataFr
 
 def case_attribution_status_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Case-attribution status per (interval, label id)."""
-    src, _, ids, summaries = _attribution_parts(spark, source_dir)
-    case_summary = lifecycle_case_summary(case_candidates(summaries, src.label_case_links()))
-    return attribution_status(ids, summaries, case_summary).select(
-        "label_value_interval_key", "label_id", "case_attribution_status")
+    attributed, _, _ = _attribution(spark, source_dir)
+    return attributed.select("label_value_interval_key", "label_id", "case_attribution_status")
 
 
 def sampled_scopes(spark: SparkSession, source_dir: str) -> DataFrame:

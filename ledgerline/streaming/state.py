@@ -1,0 +1,86 @@
+"""Versioned tables with an atomic commit marker, for restartable refreshes.
+
+Each refresh writes new versions of its tables to ``<root>/<table>/v=<n>`` and
+only then creates ``<root>/_commits/<n>.json`` holding the run's metadata
+(for example the last arrival time processed).  Readers use the highest
+committed version, so a stop at any moment leaves the previous tables in
+force, and a rerun rewrites the same uncommitted version from scratch.
+
+Storage is accessed through the Hadoop FileSystem API of the session, so the
+same code works on a local disk, HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+@dataclass(frozen=True)
+class VersionedTables:
+    """A set of tables that change together, one committed version at a time."""
+
+    spark: SparkSession
+    root: str
+
+    def _commits_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def latest(self) -> tuple[int, dict] | None:
+        """(version, metadata) of the last commit, or None before the first."""
+        fs, p = _fs(self.spark, self._commits_dir())
+        if not fs.exists(p):
+            return None
+        versions = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                versions.append(int(name[:-5]))
+        if not versions:
+            return None
+        v = max(versions)
+        return v, self._read_meta(v)
+
+    def _read_meta(self, version: int) -> dict:
+        fs, p = _fs(self.spark, f"{self._commits_dir()}/{version}.json")
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def path(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/v={version}"
+
+    def write(self, df: DataFrame, table: str, version: int) -> DataFrame:
+        """Write (or rewrite) ``table`` at an uncommitted ``version`` and return it."""
+        path = self.path(table, version)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def read(self, table: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(table, version))
+
+    def commit(self, version: int, meta: dict) -> None:
+        """Publish ``version``: written last, after every table of the version."""
+        jvm = self.spark.sparkContext._jvm
+        fs, tmp = _fs(self.spark, f"{self._commits_dir()}/.{version}.json.tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(meta).encode("utf-8")))
+        finally:
+            out.close()
+        final = jvm.org.apache.hadoop.fs.Path(f"{self._commits_dir()}/{version}.json")
+        if not fs.rename(tmp, final):
+            raise RuntimeError(f"could not publish version {version} under {self.root}")
