@@ -28,8 +28,8 @@ EVENT_COLUMNS = [f.name for f in TABLES["change_log"][1].fields]
 
 
 def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The change-log files of ``source_dir`` as a stream, oldest file first."""
-    stem = table_path(source_dir, "change_log").rsplit("/", 1)[1]
+    """The change-log files of ``source_dir`` (``label_change_log*.parquet``) as a stream, oldest first."""
+    stem = table_path(source_dir, "change_log").rsplit("/", 1)[1].replace(".parquet", "*.parquet")
     return (
         spark.readStream.schema(TABLES["change_log"][1])
         .option("pathGlobFilter", stem)
