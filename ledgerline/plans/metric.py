@@ -23,7 +23,7 @@ from ledgerline.operators.linking import (
 from ledgerline.operators.metrics import action_fact, compare_metric, movement_comparison
 from ledgerline.operators.permissive import INTERVAL_COLUMNS, label_intervals
 from ledgerline.operators.quality import assert_unique
-from ledgerline.sources.store import TableStore
+from ledgerline.sources.store import TableStore, cut_lineage
 from ledgerline.sources.tables import Sources
 
 INTERVALS_TABLE = "sar_label_intervals"
@@ -62,8 +62,14 @@ def cases_of(src: Sources) -> DataFrame:
 
 
 def investigation_base(src: Sources, intervals: DataFrame | None = None) -> DataFrame:
-    """Interval x movement x case links with the lookback flag and case rank."""
-    joined = interval_join(labelled_movements_of(src, intervals), cases_of(src))
+    """Interval x movement x case links with the lookback flag and case rank.
+
+    The joined links are checkpointed once: ranking reads them twice (the
+    narrow key set to rank, and the rows to label), and recomputing the whole
+    reconstruction and join chain for the second read would cost far more
+    than writing the links once.
+    """
+    joined = cut_lineage(interval_join(labelled_movements_of(src, intervals), cases_of(src)))
     return rank_case_links(joined).select(*BASE_COLUMNS)
 
 
