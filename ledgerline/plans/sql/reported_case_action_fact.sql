@@ -1,0 +1,138 @@
+-- Numerator over externally reported cases, one row per movement.
+WITH intervals AS (
+    WITH ev AS (
+        SELECT DISTINCT *
+        FROM label_change_log
+        WHERE team = 'AML' AND owner_entity_type = 'PROFILE'
+          AND entity_type IN ('TRANSFER', 'CARD_TRANSACTION', 'DIRECT_DEBIT_TRANSACTION')
+    ),
+    numbered AS (
+        SELECT *,
+            lag(label) OVER s AS prev_label,
+            sum(CASE WHEN event_type = 'INSERT' THEN 1 ELSE 0 END) OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lc
+        FROM ev
+        WINDOW s AS (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team
+                     ORDER BY created_at ASC NULLS LAST, id)
+    ),
+    withlc AS (
+        SELECT *,
+            coalesce(min(CASE WHEN event_type = 'INSERT' THEN created_at END) OVER l, min(created_at) OVER l) AS lc_created
+        FROM numbered
+        WINDOW l AS (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, lc)
+    ),
+    starts AS (
+        SELECT *, row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, label
+                                     ORDER BY created_at ASC NULLS LAST, id) AS n
+        FROM withlc
+        WHERE event_type = 'INSERT' OR (event_type = 'UPDATE' AND label IS DISTINCT FROM prev_label)
+    ),
+    ends AS (
+        SELECT *, CASE WHEN event_type = 'UPDATE' THEN prev_label ELSE label END AS ended,
+            row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team,
+                                            CASE WHEN event_type = 'UPDATE' THEN prev_label ELSE label END
+                               ORDER BY created_at ASC NULLS LAST, id) AS n
+        FROM withlc
+        WHERE event_type = 'DELETE' OR (event_type = 'UPDATE' AND prev_label IS NOT NULL AND label IS DISTINCT FROM prev_label)
+    )
+    SELECT
+        md5(s.owner_entity_id || '|' || s.owner_entity_type || '|' || s.entity_id || '|' || s.entity_type || '|'
+            || s.team || '|' || s.label || '|' || CAST(s.id AS VARCHAR)) AS label_uid,
+        s.owner_entity_id AS label_owner_profile_id, s.entity_id, s.entity_type, s.team, s.label,
+        split_part(s.label, '.', 1) AS typology_group_raw, split_part(s.label, '.', 2) AS typology,
+        s.actor AS label_value_started_by, e.actor AS label_value_ended_by,
+        s.lc_created AS label_created_at, s.created_at AS label_value_active_from,
+        coalesce(e.created_at, TIMESTAMP '9999-01-01 00:00:00') AS label_value_active_to,
+        s.event_type AS label_start_event_type, e.event_type AS label_end_event_type,
+        s.id AS label_start_event_id, e.id AS label_end_event_id
+    FROM starts s
+    LEFT JOIN ends e
+      ON e.owner_entity_id = s.owner_entity_id AND e.owner_entity_type = s.owner_entity_type
+     AND e.entity_id = s.entity_id AND e.entity_type = s.entity_type AND e.team = s.team
+     AND e.ended = s.label AND e.n = s.n
+),
+iv AS (
+    SELECT * FROM intervals WHERE coalesce(typology_group_raw, '') <> 'FRAUD'
+),
+steps AS (SELECT * FROM report_action_steps WHERE action_id IS NOT NULL),
+links AS (
+    SELECT DISTINCT iv.*, 'TRANSFER_REQUEST_ID_TO_REPORT_ACTION_STEP' AS bridge_path,
+           CAST(st.action_id AS VARCHAR) AS money_movement_id
+    FROM iv JOIN steps st
+      ON st.request_id = CASE WHEN regexp_full_match(iv.entity_id, '[+-]?[0-9]+') THEN TRY_CAST(iv.entity_id AS BIGINT) END
+    WHERE iv.entity_type = 'TRANSFER'
+    UNION ALL
+    SELECT DISTINCT iv.*, 'CARD_PLASTIC_TRANSACTION_ID_TO_REPORT_ACTION_STEP',
+           CAST(st.action_id AS VARCHAR)
+    FROM iv JOIN steps st
+      ON st.plastic_transaction_id = CASE WHEN regexp_full_match(iv.entity_id, '[+-]?[0-9]+') THEN TRY_CAST(iv.entity_id AS BIGINT) END
+    WHERE iv.entity_type = 'CARD_TRANSACTION'
+      AND st.balance_step_type IN ('WITHDRAWAL', 'DEPOSIT') AND st.not_duplicate = 1
+    UNION ALL
+    SELECT DISTINCT iv.*, 'DIRECT_DEBIT_TO_BALANCE_TRANSACTION_TO_REPORT_ACTION_STEP',
+           CAST(st.action_id AS VARCHAR)
+    FROM iv JOIN direct_debit_transactions dd ON CAST(dd.id AS VARCHAR) = iv.entity_id
+    JOIN steps st ON st.balance_transaction_id = dd.balance_transaction_id
+    WHERE iv.entity_type = 'DIRECT_DEBIT_TRANSACTION'
+      AND st.balance_step_type = 'WITHDRAWAL' AND st.not_duplicate = 1
+),
+mm AS (
+    SELECT CAST(money_movement_id AS VARCHAR) AS money_movement_id, profile_id AS transaction_profile_id,
+           action_completed_at_timestamp, action_amount_gbp, product_type, action_type,
+           source_currency, target_currency
+    FROM money_movements
+    WHERE money_movement_id IS NOT NULL AND is_duplicate_money_movement = false
+      AND is_successful_money_movement = true AND aggregation_type IN ('same_ccy', 'cross_ccy')
+),
+labelled AS (
+    SELECT DISTINCT links.*, mm.transaction_profile_id, mm.action_completed_at_timestamp,
+        mm.action_amount_gbp, mm.product_type, mm.action_type, mm.source_currency, mm.target_currency,
+        CAST(date_diff('day', CAST(mm.action_completed_at_timestamp AS DATE), CAST(links.label_created_at AS DATE)) AS INTEGER)
+            AS action_to_label_days,
+        date_diff('day', CAST(mm.action_completed_at_timestamp AS DATE), CAST(links.label_created_at AS DATE)) <= 90
+            AS included_in_90d_sar_value
+    FROM links JOIN mm USING (money_movement_id)
+),
+ranked_subjects AS (
+    SELECT s.*, row_number() OVER (PARTITION BY s.profile_id, s.case_id_inv ORDER BY
+        s.is_primary_alerted_profile DESC NULLS LAST, s.subject_alert_type_enhanced ASC NULLS LAST,
+        s.investigation_case_creation_date ASC NULLS LAST, s.case_id_reporting ASC NULLS LAST) AS rn
+    FROM aml_subjects s WHERE s.case_id_inv IS NOT NULL
+),
+cases AS (
+    SELECT r.profile_id, r.case_id_inv, r.case_id_reporting, r.is_externally_reported,
+        r.subject_alert_type_enhanced, r.subject_alert_type_grouped, r.is_primary_alerted_profile,
+        r.investigation_case_creation_date, r.reporting_case_resolution_date, r.external_report_date,
+        coalesce(c.case_resolution_timestamp, CAST(r.reporting_case_resolution_date AS TIMESTAMP)) AS case_link_timestamp
+    FROM ranked_subjects r LEFT JOIN inv_case_resolutions c ON c.case_id_inv = r.case_id_inv
+    WHERE r.rn = 1
+),
+joined AS (
+    SELECT labelled.*, cases.case_id_inv, cases.case_id_reporting, cases.is_externally_reported,
+        cases.subject_alert_type_enhanced, cases.subject_alert_type_grouped,
+        cases.is_primary_alerted_profile, cases.investigation_case_creation_date,
+        cases.reporting_case_resolution_date, cases.external_report_date, cases.case_link_timestamp,
+        CAST(dense_rank() OVER (PARTITION BY labelled.label_uid
+                                ORDER BY cases.case_link_timestamp, cases.case_id_inv) AS INTEGER)
+            AS investigation_case_link_rank
+    FROM labelled JOIN cases
+      ON cases.profile_id = labelled.transaction_profile_id
+     AND cases.case_link_timestamp >= labelled.label_value_active_from
+     AND cases.case_link_timestamp < labelled.label_value_active_to
+),
+base AS (
+    SELECT DISTINCT *, investigation_case_link_rank = 1 AS is_first_investigation_case_linked_to_label_id
+    FROM joined
+),
+fact AS (
+    SELECT money_movement_id, max(transaction_profile_id) AS transaction_profile_id,
+        max(action_completed_at_timestamp) AS action_completed_at_timestamp,
+        max(action_amount_gbp) AS action_amount_gbp, count(*) AS supporting_label_case_row_count
+    FROM base
+    WHERE included_in_90d_sar_value = true AND subject_alert_type_enhanced IS NOT NULL
+    GROUP BY money_movement_id
+)
+SELECT money_movement_id, max(transaction_profile_id) AS transaction_profile_id,
+    max(action_completed_at_timestamp) AS action_completed_at_timestamp,
+    max(action_amount_gbp) AS action_amount_gbp, count(*) AS supporting_label_case_row_count
+FROM base WHERE included_in_90d_sar_value = true AND is_externally_reported = true
+GROUP BY money_movement_id

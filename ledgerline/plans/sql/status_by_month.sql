@@ -1,0 +1,203 @@
+-- Scopes per reconstruction status by the month their history starts.
+WITH ev AS (
+    SELECT DISTINCT * FROM label_change_log
+    WHERE team = 'AML' AND owner_entity_type = 'PROFILE'
+      AND entity_type IN ('TRANSFER', 'CARD_TRANSACTION', 'DIRECT_DEBIT_TRANSACTION')
+      AND owner_entity_id IS NOT NULL AND owner_entity_type IS NOT NULL AND entity_id IS NOT NULL
+      AND entity_type IS NOT NULL AND team IS NOT NULL
+),
+o AS (
+    SELECT *,
+        CASE event_type WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END AS d,
+        row_number() OVER s AS seq,
+        lag(label) OVER s AS prev,
+        sum(CASE event_type WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END)
+            OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS after,
+        sum(CASE event_type WHEN 'INSERT' THEN 1 ELSE 0 END)
+            OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lc,
+        coalesce(sum(CASE event_type WHEN 'DELETE' THEN 1 ELSE 0 END)
+            OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_del
+    FROM ev
+    WINDOW s AS (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team
+                 ORDER BY created_at ASC NULLS LAST, id)
+),
+d AS (
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team,
+        min(after - d) AS mb, max(after) AS ma,
+        count(*) FILTER (WHERE event_type = 'INSERT') AS ins,
+        count(*) FILTER (WHERE event_type = 'UPDATE') AS upd,
+        count(*) FILTER (WHERE created_at IS NULL) AS nts,
+        count(*) FILTER (WHERE event_type = 'UPDATE' AND after <> 1) AS bad,
+        max(CASE WHEN seq = 1 THEN event_type END) AS first_type
+    FROM o GROUP BY ALL
+),
+c AS (
+    SELECT *, CASE
+        WHEN nts > 0 OR first_type <> 'INSERT' OR mb < 0 THEN 'INCOMPLETE_HISTORY'
+        WHEN ma > 1 AND upd > 0 THEN 'AMBIGUOUS_PARALLEL_UPDATE'
+        WHEN bad > 0 THEN 'INCOMPLETE_HISTORY'
+        WHEN ma > 1 THEN 'EXACT_PARALLEL_NO_UPDATE'
+        ELSE 'EXACT_SINGLE_ACTIVE_LABEL' END AS st
+    FROM d
+),
+e AS (
+    SELECT o.*, c.st, c.first_type, c.ins, c.nts
+    FROM o JOIN c USING (owner_entity_id, owner_entity_type, entity_id, entity_type, team)
+),
+single_kept AS (
+    SELECT * FROM e WHERE st = 'EXACT_SINGLE_ACTIVE_LABEL'
+      AND (event_type IN ('INSERT', 'DELETE') OR (event_type = 'UPDATE' AND label IS DISTINCT FROM prev))
+),
+single_iv AS (
+    SELECT *, CAST(lc AS BIGINT) AS lifecycle_number, 'EXACT_SINGLE_ACTIVE_LABEL' AS status,
+        coalesce(lead(created_at) OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, lc
+                                        ORDER BY created_at ASC NULLS LAST, id),
+                 TIMESTAMP '9999-01-01 00:00:00') AS to_ts
+    FROM single_kept
+),
+cens_kept AS (
+    SELECT * FROM e WHERE st = 'INCOMPLETE_HISTORY' AND first_type = 'UPDATE' AND ins = 0 AND nts = 0
+      AND prior_del = 0
+      AND (event_type = 'DELETE' OR (event_type = 'UPDATE' AND (seq = 1 OR label IS DISTINCT FROM prev)))
+),
+cens_iv AS (
+    SELECT *, CAST(0 AS BIGINT) AS lifecycle_number, 'LEFT_CENSORED_UPDATE_START' AS status,
+        coalesce(lead(created_at) OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team
+                                        ORDER BY created_at ASC NULLS LAST, id),
+                 TIMESTAMP '9999-01-01 00:00:00') AS to_ts
+    FROM cens_kept
+),
+par_ins AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team
+                                 ORDER BY created_at ASC NULLS LAST, id) AS pos,
+              row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, label
+                                 ORDER BY created_at ASC NULLS LAST, id) AS occ
+    FROM e WHERE st = 'EXACT_PARALLEL_NO_UPDATE' AND event_type = 'INSERT'
+),
+par_del AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_entity_id, owner_entity_type, entity_id, entity_type, team, label
+                                 ORDER BY created_at ASC NULLS LAST, id) AS occ
+    FROM e WHERE st = 'EXACT_PARALLEL_NO_UPDATE' AND event_type = 'DELETE'
+),
+par_iv AS (
+    SELECT i.*, CAST(i.pos AS BIGINT) AS lifecycle_number, 'EXACT_PARALLEL_NO_UPDATE' AS status,
+        coalesce(d.created_at, TIMESTAMP '9999-01-01 00:00:00') AS to_ts
+    FROM par_ins i LEFT JOIN par_del d
+      ON d.owner_entity_id = i.owner_entity_id AND d.owner_entity_type = i.owner_entity_type
+     AND d.entity_id = i.entity_id AND d.entity_type = i.entity_type AND d.team = i.team
+     AND d.label = i.label AND d.occ = i.occ
+),
+u AS (
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+           actor, actor_type, event_type, id, created_at, to_ts, status
+    FROM single_iv WHERE event_type IN ('INSERT', 'UPDATE')
+    UNION ALL
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+           actor, actor_type, event_type, id, created_at, to_ts, status
+    FROM cens_iv WHERE event_type = 'UPDATE'
+    UNION ALL
+    SELECT owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+           actor, actor_type, event_type, id, created_at, to_ts, status
+    FROM par_iv
+),
+siv AS (
+    SELECT
+        md5(owner_entity_id || '|' || owner_entity_type || '|' || entity_id || '|' || entity_type || '|' || team
+            || '|' || CAST(lifecycle_number AS VARCHAR)) AS label_lifecycle_key,
+        md5(owner_entity_id || '|' || owner_entity_type || '|' || entity_id || '|' || entity_type || '|' || team
+            || '|' || CAST(id AS VARCHAR)) AS label_value_interval_key,
+        owner_entity_id, owner_entity_type, entity_id, entity_type, team, label, lifecycle_number,
+        actor AS interval_started_by, actor_type AS interval_start_actor_type,
+        event_type AS interval_start_event_type, id AS interval_start_event_id,
+        created_at AS label_value_active_from, to_ts AS label_value_active_to,
+        status AS reconstruction_status
+    FROM u
+),
+live AS (
+    SELECT id AS label_id, owner_entity_id, owner_entity_type, entity_id, entity_type, team, label
+    FROM fincrime_labels WHERE team = 'AML' AND _sdc_deleted_at IS NULL
+),
+lc_ids AS (
+    SELECT DISTINCT siv.label_lifecycle_key, live.label_id
+    FROM siv JOIN live USING (owner_entity_id, owner_entity_type, entity_id, entity_type, team, label)
+    WHERE siv.label_value_active_to = TIMESTAMP '9999-01-01 00:00:00'
+),
+ids AS (
+    SELECT siv.*, lc_ids.label_id,
+        (siv.label_value_active_to = TIMESTAMP '9999-01-01 00:00:00' AND lc_ids.label_id IS NOT NULL) AS is_currently_active
+    FROM siv LEFT JOIN lc_ids USING (label_lifecycle_key)
+),
+lifecycles AS (
+    SELECT label_lifecycle_key, label_id, min(label_value_active_from) AS created,
+        arg_min(interval_start_event_type, (label_value_active_from, interval_start_event_id)) AS start_type
+    FROM ids GROUP BY label_lifecycle_key, label_id
+),
+cand AS (
+    SELECT l.label_lifecycle_key, l.label_id, f.id AS link_id, f.dd_case_id, f.created_at AS link_created_at,
+        row_number() OVER (PARTITION BY l.label_lifecycle_key ORDER BY f.created_at ASC NULLS LAST,
+                           f._sdc_extracted_at ASC NULLS LAST, f.id ASC NULLS LAST) AS rnk,
+        coalesce(l.start_type = 'INSERT' AND CAST(f.created_at AS DATE) = CAST(l.created AS DATE), false) AS same_day
+    FROM lifecycles l JOIN fincrime_label_cases f ON f.label_id = l.label_id
+    WHERE l.label_id IS NOT NULL AND f._sdc_deleted_at IS NULL
+),
+summary AS (
+    SELECT label_lifecycle_key,
+        CAST(count(DISTINCT dd_case_id) AS BIGINT) AS retained_case_association_count,
+        list_sort(list(DISTINCT dd_case_id) FILTER (WHERE dd_case_id IS NOT NULL)) AS retained_case_ids,
+        min(dd_case_id) FILTER (WHERE rnk = 1) AS earliest_retained_case_association_id,
+        min(link_created_at) FILTER (WHERE rnk = 1) AS earliest_retained_case_bridge_date,
+        CAST(count(DISTINCT dd_case_id) FILTER (WHERE same_day) AS BIGINT) AS same_day_case_count,
+        CASE WHEN count(DISTINCT dd_case_id) FILTER (WHERE same_day) = 1
+             THEN min(dd_case_id) FILTER (WHERE same_day) END AS candidate_origin_case_id
+    FROM cand GROUP BY label_lifecycle_key
+),
+resolved AS (
+    SELECT ids.label_lifecycle_key, ids.label_value_interval_key, ids.label_id,
+        ids.owner_entity_id, ids.owner_entity_type, ids.entity_id, ids.entity_type, ids.team, ids.label,
+        ids.interval_started_by, ids.interval_start_actor_type, ids.interval_start_event_type,
+        ids.interval_start_event_id, ids.label_value_active_from, ids.label_value_active_to,
+        ids.is_currently_active, ids.reconstruction_status,
+        s.retained_case_association_count, s.retained_case_ids, s.earliest_retained_case_association_id,
+        s.earliest_retained_case_bridge_date, s.same_day_case_count, s.candidate_origin_case_id,
+        CASE WHEN ids.label_id IS NULL THEN 'NO_LABEL_ID'
+             WHEN l.start_type <> 'INSERT' THEN 'ORIGIN_EVENT_NOT_OBSERVED'
+             WHEN s.label_lifecycle_key IS NULL THEN 'NO_RETAINED_CASE_ASSOCIATION'
+             WHEN s.same_day_case_count = 1 THEN 'UNIQUE_SAME_DAY_CANDIDATE_ORIGIN'
+             WHEN s.same_day_case_count > 1 THEN 'MULTIPLE_SAME_DAY_CASES'
+             ELSE 'LATER_CASE_ASSOCIATION_ONLY' END AS case_attribution_status
+    FROM ids
+    LEFT JOIN summary s USING (label_lifecycle_key)
+    LEFT JOIN lifecycles l ON l.label_lifecycle_key = ids.label_lifecycle_key AND l.label_id = ids.label_id
+),
+unresolved AS (
+    SELECT md5(owner_entity_id || '|' || owner_entity_type || '|' || entity_id || '|' || entity_type || '|'
+               || team || '|UNRESOLVED') AS label_lifecycle_key,
+        NULL::VARCHAR AS label_value_interval_key, NULL::BIGINT AS label_id,
+        owner_entity_id, owner_entity_type, entity_id, entity_type, team,
+        NULL::VARCHAR AS label, NULL::VARCHAR AS interval_started_by, NULL::VARCHAR AS interval_start_actor_type,
+        NULL::VARCHAR AS interval_start_event_type, NULL::BIGINT AS interval_start_event_id,
+        NULL::TIMESTAMP AS label_value_active_from, NULL::TIMESTAMP AS label_value_active_to,
+        false AS is_currently_active, st AS reconstruction_status,
+        NULL::BIGINT AS retained_case_association_count, NULL::BIGINT[] AS retained_case_ids,
+        NULL::BIGINT AS earliest_retained_case_association_id, NULL::TIMESTAMP AS earliest_retained_case_bridge_date,
+        NULL::BIGINT AS same_day_case_count, NULL::BIGINT AS candidate_origin_case_id,
+        'LABEL_HISTORY_UNRESOLVED' AS case_attribution_status
+    FROM c
+    WHERE st = 'AMBIGUOUS_PARALLEL_UPDATE'
+       OR (st = 'INCOMPLETE_HISTORY' AND NOT (first_type = 'UPDATE' AND ins = 0 AND nts = 0))
+),
+history AS (
+    SELECT * FROM resolved UNION ALL SELECT * FROM unresolved
+),
+sm AS (
+    SELECT CAST(date_trunc('month', min(created_at)) AS DATE) AS month, owner_entity_id, owner_entity_type, entity_id,
+        entity_type, team
+    FROM e GROUP BY ALL
+),
+g AS (
+    SELECT sm.month, c.st AS reconstruction_status, count(*) AS scope_count
+    FROM sm JOIN c USING (owner_entity_id, owner_entity_type, entity_id, entity_type, team) GROUP BY ALL
+)
+SELECT month, reconstruction_status, scope_count,
+    CAST(scope_count AS DOUBLE) / sum(scope_count) OVER (PARTITION BY month) AS share_of_month
+FROM g

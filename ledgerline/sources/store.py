@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 STORE_DIR_CONF = "spark.ledgerline.storeDir"
 
+# Layout version of stored tables; a new layout never reads tables of an older one.
+STORE_LAYOUT = "layout-1"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session; fails when none is configured."""
@@ -64,7 +67,7 @@ class TableStore:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
-        return cls(f"{shared_dir(spark)}/ledgerline/{source_tag(source_dir)}")
+        return cls(f"{shared_dir(spark)}/ledgerline/{STORE_LAYOUT}/{source_tag(source_dir)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
