@@ -48,7 +48,7 @@ def sample_scopes(log: DataFrame, start: str = SAMPLE_PERIOD[0], end: str = SAMP
 
 def sample_events(log: DataFrame, scopes: DataFrame) -> DataFrame:
     """Every selected event of the sampled scopes, at any time, one row per id."""
-    return log.where(is_selected_event()).join(scopes, list(SCOPE), "left_semi").distinct()
+    return log.where(is_selected_event()).join(scopes, list(SCOPE), "left_semi").select(*log.columns).distinct()
 
 
 @dataclass
