@@ -75,33 +75,42 @@ def running(*extra: str) -> Window:
     return ordered_window(*extra).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def annotate_events(events: DataFrame) -> DataFrame:
+def annotate_events(events: DataFrame, creation_time: bool = True) -> DataFrame:
     """Add position, previous label, lifecycle number and running active count.
 
     * ``event_sequence``: 1, 2, ... in event order within the scope.
     * ``previous_label``: label of the preceding event, whatever its type.
     * ``lifecycle_number``: INSERTs so far, counting this event (0 before the first).
     * ``active_delta`` / ``active_after``: +1 INSERT, -1 DELETE, else 0, and its running sum.
-    * ``lifecycle_created_at``: the lifecycle's earliest INSERT time, else its earliest event time.
+    * ``deletes_before``: DELETEs strictly before this event.
+    * ``lifecycle_created_at`` (with ``creation_time``): the lifecycle's INSERT
+      time, else its earliest event time.
+
+    All of these share one window spec, so the events are sorted once.  A
+    lifecycle starts at its INSERT (or at the scope's first event), which
+    sorts first among its events, so its creation time is the time of the
+    event that started it: a running "last start" instead of a second window
+    partitioned by lifecycle.
     """
     et = F.col("event_type")
     delta = F.when(et == INSERT, 1).when(et == DELETE, -1).otherwise(0).cast("bigint")
     is_insert = F.when(et == INSERT, 1).otherwise(0).cast("bigint")
-    # One select per window spec, so each spec is a single Window operator.
+    is_delete = F.when(et == DELETE, 1).otherwise(0).cast("bigint")
     ordered = events.withColumn("active_delta", delta).select(
         "*",
         F.row_number().over(ordered_window()).alias("event_sequence"),
         F.lag("label").over(ordered_window()).alias("previous_label"),
         F.sum(is_insert).over(running()).alias("lifecycle_number"),
         F.sum("active_delta").over(running()).alias("active_after"),
+        (F.sum(is_delete).over(running()) - is_delete).alias("deletes_before"),
     )
-    lifecycle = scope_window("lifecycle_number")
+    if not creation_time:
+        return ordered
+    starts = (et == INSERT) | (F.col("event_sequence") == 1)
     return ordered.select(
         "*",
-        F.coalesce(
-            F.min(F.when(et == INSERT, F.col("created_at"))).over(lifecycle),
-            F.min("created_at").over(lifecycle),
-        ).alias("lifecycle_created_at"),
+        F.last(F.when(starts, F.struct(F.col("created_at").alias("t"))), ignorenulls=True)
+        .over(running())["t"].alias("lifecycle_created_at"),
     )
 
 
@@ -151,7 +160,8 @@ def add_status(diag: DataFrame) -> DataFrame:
 
 def strict_events(log: DataFrame) -> DataFrame:
     """Selected events of complete scopes, annotated with scope diagnostics and status."""
-    return add_scope_diagnostics(annotate_events(select_events(log, complete_scopes_only=True)))
+    return add_scope_diagnostics(annotate_events(select_events(log, complete_scopes_only=True),
+                                                 creation_time=False))
 
 
 DIAGNOSTIC_COLUMNS = (

@@ -26,7 +26,6 @@ from ledgerline.functions.expressions import (
     SCOPE,
     UPDATE,
     changed_from,
-    count_where,
     open_end,
     surrogate_key,
 )
@@ -58,7 +57,6 @@ def kept_events(status_events: DataFrame) -> DataFrame:
     et = F.col("event_type")
     status = F.col("reconstruction_status")
     changed = changed_from("label", "previous_label")
-    before = ordered_window().rowsBetween(Window.unboundedPreceding, -1)
     path = (
         F.when(status == EXACT_SINGLE_ACTIVE_LABEL, F.lit("single"))
         .when(F.col("is_left_censored"), F.lit("censored"))
@@ -69,17 +67,13 @@ def kept_events(status_events: DataFrame) -> DataFrame:
         F.when(F.col("path") == "single",
                et.isin(INSERT, DELETE) | ((et == UPDATE) & changed))
         .when(F.col("path") == "censored",
-              (F.col("prior_delete_count") == 0)
+              (F.col("deletes_before") == 0)
               & ((et == DELETE)
                  | ((et == UPDATE) & ((F.col("event_sequence") == 1) | changed))))
         .when(F.col("path") == "parallel", et.isin(INSERT, DELETE))
         .otherwise(F.col("event_sequence") == 1)
     )
-    return (
-        status_events
-        .select("*", path.alias("path"), count_where(et == DELETE).over(before).alias("prior_delete_count"))
-        .where(keep)
-    )
+    return status_events.withColumn("path", path).where(keep)
 
 
 def close_intervals(kept: DataFrame) -> DataFrame:
@@ -87,8 +81,11 @@ def close_intervals(kept: DataFrame) -> DataFrame:
     et = F.col("event_type")
     path = F.col("path")
     # Single and censored paths: the next kept event of the lifecycle ends it.
-    # (Censored scopes have no INSERT, so their lifecycle number is 0 throughout.)
-    next_at = F.lead("created_at").over(ordered_window("lifecycle_number"))
+    # Lifecycle numbers never decrease in event order, so that is the next kept
+    # event of the scope when it has the same lifecycle number (censored scopes
+    # have no INSERT and stay in lifecycle 0); the rows are already in scope order.
+    next_event = F.lead(F.struct("created_at", "lifecycle_number")).over(ordered_window())
+    next_at = F.when(next_event["lifecycle_number"] == F.col("lifecycle_number"), next_event["created_at"])
     # Parallel path: the n-th INSERT of a label meets the n-th DELETE of it.
     occurrence = F.sum(F.lit(1)).over(running("label", "event_type"))
     paired_delete_at = F.max(F.when(et == DELETE, F.col("created_at"))).over(
