@@ -73,7 +73,9 @@ def kept_events(status_events: DataFrame) -> DataFrame:
         .when(F.col("path") == "parallel", et.isin(INSERT, DELETE))
         .otherwise(F.col("event_sequence") == 1)
     )
-    return status_events.withColumn("path", path).where(keep)
+    needed = ["id", *SCOPE, "label", "event_type", "actor", "actor_type", "created_at", "event_sequence",
+              "previous_label", "lifecycle_number", "deletes_before", "reconstruction_status"]
+    return status_events.select(*needed, path.alias("path")).where(keep)
 
 
 def close_intervals(kept: DataFrame) -> DataFrame:

@@ -307,7 +307,7 @@ def origin_case_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def attribution_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifecycles per attribution status by month of lifecycle creation."""
     src = Sources(spark, source_dir)
-    model = strict.StrictModel.from_log(src.change_log(), materialize=True)
+    model = strict.StrictModel.from_log(src.change_log(strict.STRICT_LOG_COLUMNS), materialize=True)
     attributed, _, _ = strict.attributed_intervals(model, src.label_registry(), src.label_case_links())
     lifecycles = attributed.select("label_lifecycle_key", "label_id", "label_lifecycle_created_at",
                                    "case_attribution_status").distinct()

@@ -93,9 +93,12 @@ def history_from_model(model: StrictModel, registry: DataFrame, links: DataFrame
     return assemble_history(attributed, model.unresolved)
 
 
+STRICT_LOG_COLUMNS = ("id", *SCOPE, "label", "event_type", "actor", "actor_type", "created_at")
+
+
 def strict_history(src: Sources, scopes: DataFrame | None = None, materialize: bool = True) -> DataFrame:
     """Strict history over the whole change log, or over the given scopes' full histories."""
-    log = src.change_log()
+    log = src.change_log(STRICT_LOG_COLUMNS)
     if scopes is not None:
         log = sample_events(log, scopes)
     model = StrictModel.from_log(log, materialize=materialize)
@@ -103,7 +106,7 @@ def strict_history(src: Sources, scopes: DataFrame | None = None, materialize: b
 
 
 def model_of(spark: SparkSession, source_dir: str) -> StrictModel:
-    return StrictModel.from_log(Sources(spark, source_dir).change_log())
+    return StrictModel.from_log(Sources(spark, source_dir).change_log(STRICT_LOG_COLUMNS))
 
 
 # ---- stored builds ---------------------------------------------------------
@@ -185,21 +188,21 @@ def unresolved_scope_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _attribution(spark: SparkSession, source_dir: str):
     src = Sources(spark, source_dir)
-    model = StrictModel.from_log(src.change_log())
+    model = StrictModel.from_log(src.change_log(STRICT_LOG_COLUMNS))
     return attributed_intervals(model, src.label_registry(), src.label_case_links())
 
 
 def lifecycle_label_ids_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recovered label id per strict interval and whether it is currently active."""
     src = Sources(spark, source_dir)
-    ids = lifecycle_label_ids(StrictModel.from_log(src.change_log()).intervals, src.label_registry())
+    ids = lifecycle_label_ids(StrictModel.from_log(src.change_log(STRICT_LOG_COLUMNS)).intervals, src.label_registry())
     return ids.select("label_value_interval_key", "label_lifecycle_key", "label_id", "is_currently_active")
 
 
 def lifecycle_summaries_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (lifecycle, label id): first observed time and starting event type."""
     src = Sources(spark, source_dir)
-    ids = lifecycle_label_ids(StrictModel.from_log(src.change_log()).intervals, src.label_registry())
+    ids = lifecycle_label_ids(StrictModel.from_log(src.change_log(STRICT_LOG_COLUMNS)).intervals, src.label_registry())
     return lifecycle_summaries(with_lifecycle_summary(ids))
 
 
