@@ -1,12 +1,13 @@
 """Connected components of the profile-case graph by iterative min-label propagation.
 
 Profiles and cases form a bipartite graph (an edge per subject row).  Each
-round pushes the smallest profile id across every edge and back, as two
-grouped aggregates; rounds repeat until no label changes, which takes about
-as many rounds as the graph's diameter.  The label table is cut from its
-lineage each round, so the plan stays short however many rounds run.  Every
-step is a distributed join or aggregate; only the per-round change count
-reaches the driver.
+round pushes the smallest label across every edge and back, as two grouped
+aggregates, then shortcuts every label to its own label's label (pointer
+jumping), which halves long chains each round; rounds repeat until no label
+changes.  No pairs within a case are ever formed: a case only contributes its
+minimum.  The label table is cut from its lineage each round, so the plan
+stays short however many rounds run.  Every step is a distributed join or
+aggregate; only the per-round change count reaches the driver.
 """
 
 from __future__ import annotations
@@ -29,9 +30,12 @@ def component_labels(edges: DataFrame, node: str, group: str, max_rounds: int =
     for _ in range(max_rounds):
         per_group = e.join(labels, node).groupBy(group).agg(F.min("component").alias("g_min"))
         pushed = e.join(per_group, group).groupBy(node).agg(F.min("g_min").alias("new_component"))
-        updated = labels.join(pushed, node, "left").select(
+        hooked = labels.join(pushed, node, "left").select(
             node, "component",
-            F.least("component", F.coalesce("new_component", "component")).alias("next"))
+            F.least("component", F.coalesce("new_component", "component")).alias("hooked"))
+        parent = hooked.select(F.col(node).alias("_parent"), F.col("hooked").alias("_grand"))
+        updated = hooked.join(parent, F.col("hooked") == F.col("_parent"), "left").select(
+            node, "component", F.least("hooked", F.coalesce("_grand", "hooked")).alias("next"))
         updated = cut_lineage(updated)
         changed = updated.where(F.col("next") != F.col("component")).limit(1).count()
         labels = updated.select(node, F.col("next").alias("component"))

@@ -149,3 +149,17 @@ def test_unmatched_entities_have_no_valid_movement(spark, sf001):
     assert unmatched.count() + linked.count() == entities.count()
     assert {r[0] for r in unmatched.select("reason").distinct().collect()} <= {
         "NON_NUMERIC_ID", "NO_STEP", "NO_VALID_MOVEMENT"}
+
+
+def test_networks_close_long_chains(spark):
+    from ledgerline.operators.networks import networks
+    # Made-up subjects: profile i and i+1 share case i, forming one 40-profile chain,
+    # plus a separate pair and a profile alone in its case.
+    rows = [(i, 1000 + i) for i in range(1, 40)] + [(i + 1, 1000 + i) for i in range(1, 40)]
+    rows += [(500, 9000), (501, 9000), (700, 9100), (None, 9200), (800, None)]
+    edges = spark.createDataFrame(rows, "profile_id bigint, case_id_inv bigint")
+    got = {r["profile_id"]: (r["network_id"], r["network_size"], r["case_count"])
+           for r in networks(edges, "profile_id", "case_id_inv").collect()}
+    expected = {i: (1, 40, 39) for i in range(1, 41)}
+    expected.update({500: (500, 2, 1), 501: (500, 2, 1), 700: (700, 1, 1)})
+    assert got == expected
