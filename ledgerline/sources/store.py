@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,24 @@ STORE_LAYOUT = "layout-1"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; fails when none is configured."""
+    """The shared folder named by the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, storage all
+    executors reach).  Only a single-machine ``local`` session without one gets
+    a folder of its own, since there every task runs on this machine.
+    """
     for key in (STORE_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.conf.set(STORE_DIR_CONF, folder)
+        return folder
     raise RuntimeError(
         "No shared folder configured: set spark.checkpoint.dir (or "
         f"{STORE_DIR_CONF}) to storage that all executors can reach.")
