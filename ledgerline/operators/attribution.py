@@ -19,12 +19,6 @@ UNIQUE_SAME_DAY_CANDIDATE_ORIGIN = "UNIQUE_SAME_DAY_CANDIDATE_ORIGIN"
 MULTIPLE_SAME_DAY_CASES = "MULTIPLE_SAME_DAY_CASES"
 LATER_CASE_ASSOCIATION_ONLY = "LATER_CASE_ASSOCIATION_ONLY"
 
-CASE_SUMMARY_COLUMNS = (
-    "retained_case_association_count", "retained_case_ids",
-    "earliest_retained_case_association_id", "earliest_retained_case_bridge_date",
-    "same_day_case_count", "candidate_origin_case_id",
-)
-
 STRICT_HISTORY_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
     ("label_lifecycle_key", T.StringType()),
     ("label_value_interval_key", T.StringType()),

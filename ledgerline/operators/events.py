@@ -22,12 +22,6 @@ from ledgerline.functions.expressions import (
     scope_is_complete,
 )
 
-EVENT_COLUMNS = (
-    "id", "owner_entity_id", "owner_entity_type", "entity_id", "entity_type",
-    "team", "label", "event_type", "actor", "actor_type", "created_at",
-    "_sdc_batched_at",
-)
-
 # Reconstruction statuses, in the order their rules are tried.
 INCOMPLETE_HISTORY = "INCOMPLETE_HISTORY"
 AMBIGUOUS_PARALLEL_UPDATE = "AMBIGUOUS_PARALLEL_UPDATE"

@@ -22,13 +22,6 @@ TRANSFER_PATH = "TRANSFER_REQUEST_ID_TO_REPORT_ACTION_STEP"
 CARD_PATH = "CARD_PLASTIC_TRANSACTION_ID_TO_REPORT_ACTION_STEP"
 DIRECT_DEBIT_PATH = "DIRECT_DEBIT_TO_BALANCE_TRANSACTION_TO_REPORT_ACTION_STEP"
 
-# Entity type -> bridge path.
-BRIDGE_PATHS = {
-    "TRANSFER": TRANSFER_PATH,
-    "CARD_TRANSACTION": CARD_PATH,
-    "DIRECT_DEBIT_TRANSACTION": DIRECT_DEBIT_PATH,
-}
-
 EXCLUDED_GROUP = "FRAUD"
 LOOKBACK_DAYS = 90
 
