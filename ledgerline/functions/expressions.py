@@ -83,6 +83,21 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
     return F.datediff(_col(end).cast("date"), _col(start).cast("date"))
 
 
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Fractional days from ``start`` to ``end`` on zone-less timestamps.
+
+    Built from the calendar-day difference and the time of day, both read
+    without a time zone, so daylight-saving changes of the session zone never
+    add or remove an hour.
+    """
+    def micros_of_day(c: Column) -> Column:
+        return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") * 1e6 \
+            + F.date_part(F.lit("SECOND"), c).cast("double") * 1e6
+
+    s, e = _col(start), _col(end)
+    return calendar_days(s, e).cast("double") + (micros_of_day(e) - micros_of_day(s)) / 86400e6
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month, as a date."""
     return F.trunc(_col(ts).cast("date"), "month")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.expressions import (
     SCOPE,
     count_where,
+    days_between,
     is_open,
     is_selected_event,
     month_start,
@@ -100,7 +101,7 @@ def label_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     iv = metric.intervals_of(Sources(spark, source_dir))
     frm, to = F.col("label_value_active_from"), F.col("label_value_active_to")
     closed = ~is_open(to) & (to >= frm)
-    days = (F.unix_micros(to.cast("timestamp")) - F.unix_micros(frm.cast("timestamp"))) / F.lit(86400e6)
+    days = days_between(frm, to)
     return iv.groupBy("label").agg(
         F.count(F.lit(1)).alias("interval_count"),
         count_where(is_open(to)).alias("open_count"),

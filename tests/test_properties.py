@@ -97,3 +97,20 @@ def test_fact_grain_and_movement_fanout_agree(spark, sf001):
     joined = fanout.join(fact, "money_movement_id")
     assert joined.count() == fact.count() == fanout.count()
     assert joined.where(F.col("eligible_row_count") != F.col("supporting_label_case_row_count")).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    jobs = {
+        "durations": lambda: reports.label_duration_stats(spark, sf0001),
+        "base": lambda: metric.investigation_base(Sources(spark, sf0001)),
+        "by_month": lambda: reports.sar_value_by_month(spark, sf0001),
+        "history": lambda: strict.strict_history(Sources(spark, sf0001)),
+    }
+    utc = {name: spark_rows(job()) for name, job in jobs.items()}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for name, job in jobs.items():
+            assert spark_rows(job()) == utc[name], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
