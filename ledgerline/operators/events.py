@@ -40,16 +40,23 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+# A 64-bit hash of the scope, leading every scope window's keys.  Rows are
+# still grouped by the scope columns themselves (the hash only leads them),
+# but sorts get a fixed-width first key, which Spark radix-sorts, instead of
+# comparing the scope's strings on every step.
+SCOPE_HASH = "scope_hash"
+
+
 def select_events(log: DataFrame, complete_scopes_only: bool = False) -> DataFrame:
     """Selected events (AML team, profile owners, payment entities), one per id.
 
     With ``complete_scopes_only`` scopes with a NULL key column are left out,
-    as the strict model requires.
+    as the strict model requires.  Adds ``scope_hash`` for the scope windows.
     """
     cond = is_selected_event()
     if complete_scopes_only:
         cond = cond & scope_is_complete()
-    return distinct_events(log.where(cond))
+    return distinct_events(log.where(cond)).withColumn(SCOPE_HASH, F.xxhash64(*SCOPE))
 
 
 def event_order() -> list[Column]:
@@ -58,7 +65,7 @@ def event_order() -> list[Column]:
 
 
 def scope_window(*extra: str) -> Window:
-    return Window.partitionBy(*SCOPE, *extra)
+    return Window.partitionBy(SCOPE_HASH, *SCOPE, *extra)
 
 
 def ordered_window(*extra: str) -> Window:

@@ -14,7 +14,7 @@ of it, the whole reconstruction needs a single hash exchange on the scope.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import (
@@ -28,7 +28,7 @@ from ledgerline.functions.expressions import (
     scope_is_complete,
     surrogate_key,
 )
-from ledgerline.operators.events import annotate_events, running, select_events
+from ledgerline.operators.events import annotate_events, running, scope_window, select_events
 
 INTERVAL_COLUMNS = (
     "label_uid", "label_owner_profile_id", "entity_id", "entity_type", "team",
@@ -77,7 +77,7 @@ def pair_occurrences(marked: DataFrame) -> DataFrame:
                 F.col("r.pair_seq").alias("pair_seq"))
         .drop("r")
     )
-    w = Window.partitionBy(*SCOPE, "pair_label", "pair_seq")
+    w = scope_window("pair_label", "pair_seq")
     is_end_role = F.col("role") == "E"
     pairable = F.col("label").isNotNull() & scope_is_complete()
 

@@ -17,7 +17,7 @@ incomplete scopes produce one placeholder row each instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import (
@@ -33,8 +33,10 @@ from ledgerline.operators.events import (
     EXACT_PARALLEL_NO_UPDATE,
     EXACT_SINGLE_ACTIVE_LABEL,
     LEFT_CENSORED_UPDATE_START,
+    SCOPE_HASH,
     ordered_window,
     running,
+    scope_window,
 )
 
 STRICT_INTERVAL_COLUMNS = (
@@ -73,7 +75,7 @@ def kept_events(status_events: DataFrame) -> DataFrame:
         .when(F.col("path") == "parallel", et.isin(INSERT, DELETE))
         .otherwise(F.col("event_sequence") == 1)
     )
-    needed = ["id", *SCOPE, "label", "event_type", "actor", "actor_type", "created_at", "event_sequence",
+    needed = [SCOPE_HASH, "id", *SCOPE, "label", "event_type", "actor", "actor_type", "created_at", "event_sequence",
               "previous_label", "lifecycle_number", "deletes_before", "reconstruction_status"]
     return status_events.select(*needed, path.alias("path")).where(keep)
 
@@ -91,7 +93,7 @@ def close_intervals(kept: DataFrame) -> DataFrame:
     # Parallel path: the n-th INSERT of a label meets the n-th DELETE of it.
     occurrence = F.sum(F.lit(1)).over(running("label", "event_type"))
     paired_delete_at = F.max(F.when(et == DELETE, F.col("created_at"))).over(
-        Window.partitionBy(*SCOPE, "label", "occurrence"))
+        scope_window("label", "occurrence"))
     end_at = F.when(path == "parallel",
                     F.when(F.col("label").isNotNull(), F.col("paired_delete_at"))
                     ).otherwise(F.col("next_at"))
