@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_DIR_CONF = "spark.ledgerline.storeDir"
 
 # Layout version of stored tables; a new layout never reads tables of an older one.
-STORE_LAYOUT = "layout-1"
+STORE_LAYOUT = "layout-2"
 
 
 def shared_dir(spark: SparkSession) -> str:

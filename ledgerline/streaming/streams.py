@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.expressions import SCOPE
 from ledgerline.operators.events import strict_events
 from ledgerline.operators.permissive import label_intervals
 from ledgerline.operators.strict import reconstruct
@@ -26,6 +27,14 @@ from ledgerline.streaming.state import VersionedTables
 
 EVENT_COLUMNS = [f.name for f in TABLES["change_log"][1].fields]
 
+# Stored events are partitioned by a hash bucket of their scope, so a batch
+# reads back only the buckets of the scopes it touches (partition pruning).
+SCOPE_BUCKETS = 64
+
+
+def scope_bucket():
+    return F.pmod(F.xxhash64(*SCOPE), F.lit(SCOPE_BUCKETS)).cast("int")
+
 
 def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The change-log files of ``source_dir`` (``label_change_log*.parquet``) as a stream, oldest first."""
@@ -50,17 +59,26 @@ class ScopeStream:
         self.checkpoint = f"{root}/_checkpoint"
         self.update = update
 
-    def all_events(self) -> DataFrame:
-        return self.spark.read.parquet(self.events_dir).select(*EVENT_COLUMNS)
+    def events_of(self, scopes: DataFrame) -> DataFrame:
+        """Stored events of the scope buckets that ``scopes`` fall in.
+
+        The bucket list is at most ``SCOPE_BUCKETS`` small integers, so it is
+        collected to prune the stored partitions; the scopes themselves are
+        matched afterwards by the caller.
+        """
+        buckets = [r[0] for r in scopes.select(scope_bucket().alias("b")).distinct().collect()]
+        events = self.spark.read.parquet(self.events_dir)
+        return events.where(F.col("scope_bucket").isin(buckets)).select(*EVENT_COLUMNS)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         last = self.tables.latest()
         if last is not None and last[1]["epoch"] >= epoch_id:
             return
-        batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{self.events_dir}/epoch={epoch_id}")
+        batch.select(*EVENT_COLUMNS, scope_bucket().alias("scope_bucket")).write.mode("overwrite") \
+            .partitionBy("scope_bucket").parquet(f"{self.events_dir}/epoch={epoch_id}")
         scopes = cut_lineage(touched_scopes(batch))
         version = epoch_id + 1
-        self.update(self.all_events(), scopes, version, None if last is None else last[0])
+        self.update(self.events_of(scopes), scopes, version, None if last is None else last[0])
         self.tables.commit(version, {"epoch": epoch_id})
 
     def run(self, stream: DataFrame) -> None:
