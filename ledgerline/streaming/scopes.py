@@ -14,6 +14,43 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import SCOPE
 from ledgerline.operators.events import select_events
+from ledgerline.sources.tables import TABLES
+
+EVENT_COLUMNS = [f.name for f in TABLES["change_log"][1].fields]
+
+# Stored events are partitioned by a hash bucket of their scope, so a refresh
+# reads back only the buckets of the scopes it touches (partition pruning).
+SCOPE_BUCKETS = 64
+
+
+def scope_bucket() -> Column:
+    return F.pmod(F.xxhash64(*SCOPE), F.lit(SCOPE_BUCKETS)).cast("int")
+
+
+class BucketedEvents:
+    """Change-log rows received so far, stored per delivery and scope bucket.
+
+    ``<root>/part=<n>/scope_bucket=<b>``: one folder per delivery (a stream
+    epoch or a refresh version), rewritten whole if that delivery is replayed.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def store(self, rows: DataFrame, part: int) -> None:
+        rows.select(*EVENT_COLUMNS, scope_bucket().alias("scope_bucket")).write.mode("overwrite") \
+            .partitionBy("scope_bucket").parquet(f"{self.root}/part={part}")
+
+    def of_scopes(self, scopes: DataFrame, upto_part: int) -> DataFrame:
+        """Stored rows of deliveries up to ``upto_part`` in the buckets of ``scopes``.
+
+        The bucket list holds at most ``SCOPE_BUCKETS`` small integers, so it is
+        collected to prune partitions; scopes are matched exactly afterwards.
+        """
+        buckets = [r[0] for r in scopes.select(scope_bucket().alias("b")).distinct().collect()]
+        events = scopes.sparkSession.read.parquet(self.root)
+        rows = events.where(F.col("scope_bucket").isin(buckets) & (F.col("part") <= upto_part))
+        return within(rows.select(*EVENT_COLUMNS), scopes)
 
 # Scope columns of the permissive intervals table (owner type is always PROFILE there).
 INTERVAL_SCOPE = {"owner_entity_id": "label_owner_profile_id", "entity_id": "entity_id",

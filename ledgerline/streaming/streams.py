@@ -15,25 +15,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import SCOPE
 from ledgerline.operators.events import strict_events
 from ledgerline.operators.permissive import label_intervals
 from ledgerline.operators.strict import reconstruct
 from ledgerline.plans.strict import StrictModel, history_from_model
 from ledgerline.sources.store import TableStore, cut_lineage
 from ledgerline.sources.tables import TABLES, Sources, table_path
-from ledgerline.streaming.scopes import INTERVAL_SCOPE, replace_scopes, touched_scopes, within
+from ledgerline.streaming.scopes import (
+    INTERVAL_SCOPE,
+    BucketedEvents,
+    replace_scopes,
+    touched_scopes,
+    within,
+)
 from ledgerline.streaming.state import VersionedTables
 
-EVENT_COLUMNS = [f.name for f in TABLES["change_log"][1].fields]
-
-# Stored events are partitioned by a hash bucket of their scope, so a batch
-# reads back only the buckets of the scopes it touches (partition pruning).
-SCOPE_BUCKETS = 64
-
-
-def scope_bucket():
-    return F.pmod(F.xxhash64(*SCOPE), F.lit(SCOPE_BUCKETS)).cast("int")
 
 
 def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -55,30 +51,18 @@ class ScopeStream:
                  update: Callable[[DataFrame, DataFrame, int, int | None], None]):
         self.spark = spark
         self.tables = VersionedTables(spark, root)
-        self.events_dir = f"{root}/events"
+        self.events = BucketedEvents(f"{root}/events")
         self.checkpoint = f"{root}/_checkpoint"
         self.update = update
 
-    def events_of(self, scopes: DataFrame) -> DataFrame:
-        """Stored events of the scope buckets that ``scopes`` fall in.
-
-        The bucket list is at most ``SCOPE_BUCKETS`` small integers, so it is
-        collected to prune the stored partitions; the scopes themselves are
-        matched afterwards by the caller.
-        """
-        buckets = [r[0] for r in scopes.select(scope_bucket().alias("b")).distinct().collect()]
-        events = self.spark.read.parquet(self.events_dir)
-        return events.where(F.col("scope_bucket").isin(buckets)).select(*EVENT_COLUMNS)
-
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         last = self.tables.latest()
         if last is not None and last[1]["epoch"] >= epoch_id:
             return
-        batch.select(*EVENT_COLUMNS, scope_bucket().alias("scope_bucket")).write.mode("overwrite") \
-            .partitionBy("scope_bucket").parquet(f"{self.events_dir}/epoch={epoch_id}")
+        self.events.store(batch, epoch_id)
         scopes = cut_lineage(touched_scopes(batch))
         version = epoch_id + 1
-        self.update(self.events_of(scopes), scopes, version, None if last is None else last[0])
+        self.update(self.events.of_scopes(scopes, epoch_id), scopes, version, None if last is None else last[0])
         self.tables.commit(version, {"epoch": epoch_id})
 
     def run(self, stream: DataFrame) -> None:
@@ -90,7 +74,7 @@ class ScopeStream:
 
 def _intervals_update(tables: VersionedTables):
     def update(events: DataFrame, scopes: DataFrame, version: int, prev: int | None) -> None:
-        recomputed = label_intervals(within(events, scopes))
+        recomputed = label_intervals(events)
         if prev is None:
             tables.write(recomputed, "intervals", version)
         else:
@@ -133,7 +117,7 @@ def open_labels_stream(spark: SparkSession, source_dir: str, store: TableStore |
             .groupBy(*key).agg((F.count(F.lit(1)) * sign).alias("open_count"))
 
     def update(events: DataFrame, scopes: DataFrame, version: int, prev: int | None) -> None:
-        recomputed = cut_lineage(label_intervals(within(events, scopes)))
+        recomputed = cut_lineage(label_intervals(events))
         if prev is None:
             tables.write(recomputed, "intervals", version)
             tables.write(open_counts(recomputed, 1), "open_counts", version)
@@ -169,7 +153,7 @@ def strict_history_stream_upsert(spark: SparkSession, source_dir: str,
     tables = job.tables
 
     def update(events: DataFrame, scopes: DataFrame, version: int, prev: int | None) -> None:
-        rows = reconstruct(strict_events(within(events, scopes)))
+        rows = reconstruct(strict_events(events))
         part = history_from_model(StrictModel(events=None, rows=cut_lineage(rows)),
                                   src.label_registry(), src.label_case_links())
         if prev is None:
