@@ -31,7 +31,6 @@ from ledgerline.streaming.scopes import (
 from ledgerline.streaming.state import VersionedTables
 
 
-
 def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The change-log files of ``source_dir`` (``label_change_log*.parquet``) as a stream, oldest first."""
     stem = table_path(source_dir, "change_log").rsplit("/", 1)[1].replace(".parquet", "*.parquet")
