@@ -1,4 +1,4 @@
-"""Reports without a reference SQL, checked against brute force, exact round trips or accuracy."""
+"""Reports without expected-result SQL, checked against brute force, exact round trips or accuracy."""
 
 from __future__ import annotations
 
