@@ -7,7 +7,7 @@ filters written right after the read are pushed into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -102,13 +102,21 @@ def read_table(
 
 @dataclass(frozen=True)
 class Sources:
-    """The nine inputs of one deployment, read lazily from ``source_dir``."""
+    """The nine inputs of one deployment, read lazily from ``source_dir``.
+
+    A ``Sources`` lives for one job: each table is listed and checked once and
+    the same DataFrame is handed to every step that reads it.
+    """
 
     spark: SparkSession
     source_dir: str
+    _read: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     def read(self, name: str, columns=None) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name, columns)
+        key = (name, None if columns is None else tuple(columns))
+        if key not in self._read:
+            self._read[key] = read_table(self.spark, self.source_dir, name, columns)
+        return self._read[key]
 
     def change_log(self, columns=None) -> DataFrame:
         return self.read("change_log", columns)
