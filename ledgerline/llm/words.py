@@ -47,11 +47,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """The words of consecutive texts: byte positions, hashes, and each text's first word."""
+    """The words of consecutive texts: byte positions, hashes, and each text's first word and first byte."""
 
     starts: np.ndarray
     ends: np.ndarray
-    first: np.ndarray  # one more than there are texts
+    first: np.ndarray  # one more than there are texts, as are offsets
+    offsets: np.ndarray
     sums: np.ndarray
 
     def stretch(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -82,7 +83,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words
     sums = np.zeros(len(low) + 1, np.uint64)
     np.cumsum((low.astype(np.uint64) + np.uint64(1)) * _powers(1 << int(len(sums)).bit_length())[0][:len(low)],
               out=sums[1:])
-    return Words(starts, ends, np.searchsorted(starts, bounds), sums)
+    return Words(starts, ends, np.searchsorted(starts, bounds), bounds, sums)
 
 
 def kgrams(hashes: np.ndarray, k: int) -> np.ndarray:
