@@ -141,8 +141,12 @@ def count_where(cond: Column) -> Column:
 
 
 def value_change_pct(change: Column | str, current: Column | str) -> Column:
-    """``round(100 * change / current, 4)`` as double; 0 when current is 0."""
-    ch, cur = _col(change), _col(current)
+    """``round(100 * change / current, 4)`` as double; 0 when current is 0.
+
+    Operands of 20 digits leave the quotient 14 decimal places, so it is in
+    effect rounded once.
+    """
+    ch, cur = (_col(c).cast("decimal(20,2)") for c in (change, current))
     return (
         F.when(cur == 0, F.lit(0.0))
         .otherwise(F.round((ch * F.lit(100)) / cur, 4).cast("double"))

@@ -7,7 +7,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import in_period, value_change_pct
@@ -89,17 +89,18 @@ def movement_comparison(metric: DataFrame, fact: DataFrame, start: str = MATURE_
 
 
 def bucket_totals(comparison: DataFrame) -> DataFrame:
-    """Per bucket, plus a TOTAL row that is present even over no rows."""
-    def sums(df: DataFrame, bucket) -> DataFrame:
-        grouped = df.groupBy(bucket.alias("comparison_bucket")) if bucket is not None else df.groupBy()
-        out = grouped.agg(
-            F.count(F.lit(1)).alias("money_movement_count"),
-            F.round(F.sum(F.coalesce("current_value_gbp", F.lit(0))), 2).alias("current_value_gbp"),
-            F.round(F.sum(F.coalesce("proposed_value_gbp", F.lit(0))), 2).alias("proposed_value_gbp"),
-        )
-        return out if bucket is not None else out.select(F.lit(TOTAL).alias("comparison_bucket"), "*")
-
-    return sums(comparison, F.col("comparison_bucket")).unionByName(sums(comparison, None))
+    """Per bucket that has rows, plus a TOTAL row that is present even over no rows; one pass over the join."""
+    def sums(bucket: str) -> Column:
+        inside = F.lit(True) if bucket == TOTAL else F.col("comparison_bucket") == bucket
+
+        def value(column: str) -> Column:
+            return F.coalesce(F.sum(F.when(inside, F.col(column))), F.lit(0)).cast("decimal(38,2)").alias(column)
+
+        return F.struct(F.lit(bucket).alias("comparison_bucket"), F.count_if(inside).alias("money_movement_count"),
+                        value("current_value_gbp"), value("proposed_value_gbp"))
+
+    rows = comparison.agg(F.array(*map(sums, (BOTH, CURRENT_ONLY, PROPOSED_ONLY, TOTAL))).alias("rows"))
+    return rows.select(F.inline("rows")).where((F.col("money_movement_count") > 0) | (F.col("comparison_bucket") == TOTAL))
 
 
 def compare_metric(metric: DataFrame, fact: DataFrame, start: str = MATURE_WINDOW[0],

@@ -1,13 +1,7 @@
-"""Connected components of the profile-case graph by iterative min-label propagation.
-
-Profiles and cases form a bipartite graph (an edge per subject row).  Each
-round pushes the smallest label across every edge and back, as two grouped
-aggregates, then shortcuts every label to its own label's label (pointer
-jumping), which halves long chains each round; rounds repeat until no label
-changes.  No pairs within a case are ever formed: a case only contributes its
-minimum.  The label table is cut from its lineage each round, so the plan
-stays short however many rounds run.  Every step is a distributed join or
-aggregate; only the per-round change count reaches the driver.
+"""Networks of nodes that share groups, such as profiles named in the same cases.
+
+A group connects each of its nodes to the smallest one, so it contributes as
+many edges as it has nodes and no pairs within it are formed.
 """
 
 from __future__ import annotations
@@ -15,33 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.store import cut_lineage
+from ledgerline.operators.components import connected_components
 
 
-def component_labels(edges: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
+def component_labels(edges: DataFrame, node: str, group: str) -> DataFrame:
     """``(node, component)`` where component is the smallest node id connected to it.
 
     ``edges`` holds (node, group) pairs; two nodes are connected when they
     share a group, transitively.
     """
-    e = edges.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
-    e = cut_lineage(e)
-    labels = cut_lineage(e.select(node).distinct().withColumn("component", F.col(node)))
-    for _ in range(max_rounds):
-        per_group = e.join(labels, node).groupBy(group).agg(F.min("component").alias("g_min"))
-        pushed = e.join(per_group, group).groupBy(node).agg(F.min("g_min").alias("new_component"))
-        hooked = labels.join(pushed, node, "left").select(
-            node, "component",
-            F.least("component", F.coalesce("new_component", "component")).alias("hooked"))
-        parent = hooked.select(F.col(node).alias("_parent"), F.col("hooked").alias("_grand"))
-        updated = hooked.join(parent, F.col("hooked") == F.col("_parent"), "left").select(
-            node, "component", F.least("hooked", F.coalesce("_grand", "hooked")).alias("next"))
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("next") != F.col("component")).limit(1).count()
-        labels = updated.select(node, F.col("next").alias("component"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    pairs = edges.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull())
+    stars = pairs.join(pairs.groupBy(group).agg(F.min(node).alias("_least")), group)
+    components = connected_components(stars, node, "_least").withColumnRenamed("node", node)
+    return pairs.select(node).distinct().join(components, node, "left").select(
+        node, F.coalesce("component", node).alias("component"))
 
 
 def networks(edges: DataFrame, node: str, group: str) -> DataFrame:

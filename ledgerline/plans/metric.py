@@ -61,6 +61,15 @@ def cases_of(src: Sources) -> DataFrame:
     return case_links(src.case_subjects(), src.case_resolutions())
 
 
+def links_of(src: Sources) -> DataFrame:
+    """Interval x movement x case links without the case rank.
+
+    Nothing is stored in between, so filters on the lookback, the window or the
+    case attributes are applied before or in the joins.
+    """
+    return interval_join(labelled_movements_of(src), cases_of(src))
+
+
 def investigation_base(src: Sources, intervals: DataFrame | None = None) -> DataFrame:
     """Interval x movement x case links with the lookback flag and case rank.
 
@@ -74,7 +83,7 @@ def investigation_base(src: Sources, intervals: DataFrame | None = None) -> Data
 
 
 def fact_of(src: Sources, base: DataFrame | None = None, population: str = "alert_type") -> DataFrame:
-    return action_fact(base if base is not None else investigation_base(src), population)
+    return action_fact(base if base is not None else links_of(src), population)
 
 
 # ---- stored builds ---------------------------------------------------------

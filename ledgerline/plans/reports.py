@@ -185,13 +185,13 @@ def _value_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 def sar_value_by_typology(spark: SparkSession, source_dir: str) -> DataFrame:
     """SAR value numerator per label typology, each movement once per typology."""
-    base = metric.investigation_base(Sources(spark, source_dir))
+    base = metric.links_of(Sources(spark, source_dir))
     return _value_by(eligible_links(base), "typology_group_raw", "typology")
 
 
 def case_linked_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per investigation case: eligible movements and their value, each movement once per case."""
-    base = metric.investigation_base(Sources(spark, source_dir))
+    base = metric.links_of(Sources(spark, source_dir))
     return _value_by(eligible_links(base), "case_id_inv")
 
 
@@ -225,7 +225,7 @@ def approx_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookback_sensitivity(spark: SparkSession, source_dir: str,
                          windows: tuple[int, ...] = LOOKBACK_WINDOWS) -> DataFrame:
     """Numerator movements and value when the 90-day lookback is replaced by other windows."""
-    base = metric.investigation_base(Sources(spark, source_dir)).where(
+    base = metric.links_of(Sources(spark, source_dir)).where(
         F.col("subject_alert_type_enhanced").isNotNull() & F.col("action_to_label_days").isNotNull())
     per_day = base.groupBy("money_movement_id", "action_to_label_days").agg(
         F.max("action_amount_gbp").alias("amount"))
@@ -244,7 +244,7 @@ def lookback_sensitivity(spark: SparkSession, source_dir: str,
 
 def movement_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per linked movement: base rows, intervals, labels and cases it carries."""
-    base = metric.investigation_base(Sources(spark, source_dir))
+    base = metric.links_of(Sources(spark, source_dir))
     eligible = (F.col("included_in_90d_sar_value") == True) & F.col("subject_alert_type_enhanced").isNotNull()
     return base.groupBy("money_movement_id").agg(
         F.count(F.lit(1)).alias("base_row_count"),
@@ -276,25 +276,74 @@ def unmatched_label_entities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def canonical_reporting_case(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One canonical reporting case per eligible labelled movement.
+    """One canonical reporting case per labelled movement that links to a case.
 
-    Preference: an externally reported case, then the earliest link time, then
-    the lowest investigation and reporting case ids.  Chosen with ``min_by``
-    in a grouped aggregate (partial aggregation, so hot movements pre-reduce).
+    Preference: a link that counts in the SAR value numerator, an externally
+    reported case, then the earliest link time, then the lowest investigation
+    and reporting case ids.  ``is_sar_eligible`` tells whether the movement
+    counts in the numerator.
     """
-    base = eligible_links(metric.investigation_base(Sources(spark, source_dir)))
+    base = metric.links_of(Sources(spark, source_dir)).withColumn("is_sar_eligible", F.coalesce(
+        F.col("included_in_90d_sar_value") & F.col("subject_alert_type_enhanced").isNotNull(), F.lit(False)))
     reported_rank = F.when(F.col("is_externally_reported") == True, 0) \
         .when(F.col("is_externally_reported") == False, 1).otherwise(2)
-    order = F.struct(reported_rank.alias("r"), F.col("case_link_timestamp").alias("t"),
-                     F.col("case_id_inv").alias("c"), F.col("case_id_reporting").alias("cr"))
+    order = F.struct((~F.col("is_sar_eligible")).alias("e"), reported_rank.alias("r"),
+                     F.col("case_link_timestamp").alias("t"), F.col("case_id_inv").alias("c"),
+                     F.col("case_id_reporting").alias("cr"))
     choice = F.struct("case_id_inv", "case_id_reporting", "case_link_timestamp", "is_externally_reported",
-                      "subject_alert_type_enhanced", "external_report_date")
-    picked = base.groupBy("money_movement_id").agg(
-        F.min_by(choice, order).alias("c"),
-        F.count_distinct("case_id_inv").alias("candidate_case_count"))
+                      "subject_alert_type_enhanced", "external_report_date", "is_sar_eligible")
+    per_case = base.groupBy("money_movement_id", "case_id_inv").agg(
+        F.min_by(choice, order).alias("c"), F.min(order).alias("order"))
+    picked = per_case.groupBy("money_movement_id").agg(
+        F.min_by("c", "order").alias("c"), F.count(F.lit(1)).alias("candidate_case_count"))
     return picked.select("money_movement_id", "c.*", "candidate_case_count")
 
 
+def sar_value_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the SAR value numerator as a share of the value of all valid movements."""
+    src = Sources(spark, source_dir)
+
+    def monthly(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(month_start("action_completed_at_timestamp").alias("month")).agg(
+            F.count(F.lit(1)).alias(f"{side}_movement_count"),
+            F.sum(F.coalesce("action_amount_gbp", F.lit(0))).cast("decimal(28,2)").alias(f"{side}_value_gbp"))
+
+    eligible = monthly(valid_movements(src.movements()), "eligible")
+    sar = monthly(metric.fact_of(src), "sar").withColumnRenamed("month", "_month")
+    value = F.coalesce("sar_value_gbp", F.lit(0).cast("decimal(28,2)"))
+    return eligible.join(sar, F.col("month").eqNullSafe(F.col("_month")), "left").select(
+        "month", "eligible_movement_count", "eligible_value_gbp",
+        F.coalesce("sar_movement_count", F.lit(0)).cast("bigint").alias("sar_movement_count"),
+        value.alias("sar_value_gbp"),
+        F.when(F.col("eligible_value_gbp") != 0, value.cast("double") / F.col("eligible_value_gbp").cast("double"))
+        .alias("sar_value_rate"))
+
+
+def case_link_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from label creation to the first link of each case, per label typology.
+
+    Links are counted by their days first, so the running counts that give the
+    quantiles order a few thousand distinct days, not every link.
+    """
+    links = metric.links_of(Sources(spark, source_dir)).groupBy(
+        "typology_group_raw", "typology", "label_start_event_id", "case_id_inv").agg(
+        F.date_diff(F.min("case_link_timestamp"), F.min("label_created_at")).alias("days"))
+    typology = ["typology_group_raw", "typology"]
+    counted = links.groupBy(*typology, "days").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*typology).orderBy("days"))
+    counted = counted.withColumns({"upto": upto, "total": F.sum("n").over(Window.partitionBy(*typology))})
+
+    def quantile(percent: int):
+        return F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("days")))
+
+    return counted.groupBy(*typology).agg(
+        F.sum("n").alias("link_count"),
+        F.coalesce(F.sum(F.when(F.col("days") == 0, F.col("n"))), F.lit(0)).cast("bigint").alias("same_day_count"),
+        F.min("days").alias("min_days"), quantile(50).alias("median_days"), quantile(90).alias("p90_days"),
+        F.max("days").alias("max_days"),
+        (F.sum(F.col("n") * F.col("days")) / F.sum("n")).alias("mean_days"))
+
+
 # ---- strict history --------------------------------------------------------
 
 def origin_case_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,5 +379,5 @@ def subject_case_networks(spark: SparkSession, source_dir: str) -> DataFrame:
 def external_report_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out and training scores of a model predicting external reporting per case."""
     from ledgerline.operators.model import case_features, fit_and_score
-    base = metric.investigation_base(Sources(spark, source_dir))
+    base = metric.links_of(Sources(spark, source_dir))
     return fit_and_score(case_features(base))

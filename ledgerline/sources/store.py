@@ -37,7 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", sc.master):
         folder = tempfile.mkdtemp(prefix="ledgerline-")
         spark.conf.set(STORE_DIR_CONF, folder)
         return folder

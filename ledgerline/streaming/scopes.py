@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.expressions import SCOPE
 from ledgerline.operators.events import select_events
 from ledgerline.sources.tables import TABLES
 
 EVENT_COLUMNS = [f.name for f in TABLES["change_log"][1].fields]
+STORED_EVENTS = T.StructType([*TABLES["change_log"][1].fields, T.StructField("part", T.IntegerType()),
+                              T.StructField("scope_bucket", T.IntegerType())])
 
 # Stored events are partitioned by a hash bucket of their scope, so a refresh
 # reads back only the buckets of the scopes it touches (partition pruning).
@@ -38,7 +41,8 @@ class BucketedEvents:
         self.root = root
 
     def store(self, rows: DataFrame, part: int) -> None:
-        rows.select(*EVENT_COLUMNS, scope_bucket().alias("scope_bucket")).write.mode("overwrite") \
+        rows.select(*EVENT_COLUMNS, scope_bucket().alias("scope_bucket")).repartition("scope_bucket") \
+            .write.mode("overwrite") \
             .partitionBy("scope_bucket").parquet(f"{self.root}/part={part}")
 
     def of_scopes(self, scopes: DataFrame, upto_part: int) -> DataFrame:
@@ -48,7 +52,7 @@ class BucketedEvents:
         collected to prune partitions; scopes are matched exactly afterwards.
         """
         buckets = [r[0] for r in scopes.select(scope_bucket().alias("b")).distinct().collect()]
-        events = scopes.sparkSession.read.parquet(self.root)
+        events = scopes.sparkSession.read.schema(STORED_EVENTS).parquet(self.root)
         rows = events.where(F.col("scope_bucket").isin(buckets) & (F.col("part") <= upto_part))
         return within(rows.select(*EVENT_COLUMNS), scopes)
 

@@ -31,15 +31,17 @@ from ledgerline.streaming.scopes import (
 from ledgerline.streaming.state import VersionedTables
 
 
-def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The change-log files of ``source_dir`` (``label_change_log*.parquet``) as a stream, oldest first."""
-    stem = table_path(source_dir, "change_log").rsplit("/", 1)[1].replace(".parquet", "*.parquet")
+def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """The change log as a stream, oldest files first.
+
+    ``label_change_log*.parquet`` may be single files, folders of part files as
+    Spark writes them, or several deliveries of either kind.
+    """
     return (
         spark.readStream.schema(TABLES["change_log"][1])
-        .option("pathGlobFilter", stem)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(source_dir)
+        .parquet(table_path(source_dir, "change_log").replace(".parquet", "*.parquet"))
     )
 
 
