@@ -100,10 +100,14 @@ def test_permissive_strict_diff_matches_multisets(spark, sf0001):
 
 def test_canonical_case_is_one_of_the_movements_cases(spark, sf001):
     chosen = reports.canonical_reporting_case(spark, sf001)
-    base = metric.investigation_base(Sources(spark, sf001)).where(
+    links = metric.investigation_base(Sources(spark, sf001))
+    base = links.where(
         (F.col("included_in_90d_sar_value") == True) & F.col("subject_alert_type_enhanced").isNotNull())
-    assert chosen.count() == base.select("money_movement_id").distinct().count()
-    assert chosen.join(base, ["money_movement_id", "case_id_inv"], "left_anti").count() == 0
+    assert chosen.count() == links.select("money_movement_id").distinct().count()
+    eligible = chosen.where("is_sar_eligible")
+    assert eligible.count() == base.select("money_movement_id").distinct().count()
+    assert chosen.join(links, ["money_movement_id", "case_id_inv"], "left_anti").count() == 0
+    assert eligible.join(base, ["money_movement_id", "case_id_inv"], "left_anti").count() == 0
     # No other case of the movement is preferred over the chosen one.
     rank = F.when(F.col("is_externally_reported") == True, 0).when(F.col("is_externally_reported") == False, 1) \
         .otherwise(2)
