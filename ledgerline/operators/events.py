@@ -33,11 +33,11 @@ LEFT_CENSORED_UPDATE_START = "LEFT_CENSORED_UPDATE_START"
 def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event id.
 
-    Feed replays repeat whole rows, so whole-row ``distinct`` is exact; it is a
-    hash aggregate with a map-side partial step, so a hot group of copies
-    collapses before the shuffle instead of landing in one task.
+    Feed replays repeat whole rows, so whole-row ``distinct`` is exact.  Copies
+    share their scope, so the rows are brought together by scope first: the
+    exchange that removes replays then also serves every scope window.
     """
-    return log.distinct()
+    return log.repartition(*SCOPE).distinct()
 
 
 # A 64-bit hash of the scope, leading every scope window's keys.  Rows are

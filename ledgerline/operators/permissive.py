@@ -9,9 +9,8 @@ Pairing is done with windows rather than a self-join: each event is expanded
 into its start and/or end role keyed by ``(scope, label, ordinal)``, and a
 window over that key (a superset of the scope) hands the end's attributes to
 the start.  Because every window here is partitioned by the scope or a superset
-of it, the whole reconstruction needs a single hash exchange on the scope
-(after the de-duplication of replayed rows, which has its own map-side
-pre-aggregated exchange).
+of it, the whole reconstruction needs a single hash exchange on the scope, which
+also removes replayed rows.
 """
 
 from __future__ import annotations

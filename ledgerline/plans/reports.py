@@ -28,7 +28,6 @@ from ledgerline.operators.linking import (
     valid_movements,
 )
 from ledgerline.operators.metrics import eligible_links
-from ledgerline.operators.permissive import label_intervals
 from ledgerline.operators.quality import change_log_quality
 from ledgerline.plans import metric, strict
 from ledgerline.sources.tables import Sources
@@ -38,19 +37,21 @@ LATE_CUTOFF_DEFAULT = "2026-09-01 00:00:00"
 LOOKBACK_WINDOWS = (30, 60, 90, 180, 365)
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
+EVENT_COLUMNS = ("id", *SCOPE, "label", "event_type", "created_at")
+
 
 # ---- change log ------------------------------------------------------------
 
 def event_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every selected event with its position, previous label, lifecycle and running count."""
-    events = annotate_events(select_events(Sources(spark, source_dir).change_log()))
+    events = annotate_events(select_events(Sources(spark, source_dir).change_log(EVENT_COLUMNS)))
     return events.select("id", "event_sequence", "previous_label", "lifecycle_number",
                          "active_after", "lifecycle_created_at")
 
 
 def label_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each label is changed into another by an UPDATE, and in how many scopes."""
-    t = transitions(annotate_events(select_events(Sources(spark, source_dir).change_log())))
+    t = transitions(annotate_events(select_events(Sources(spark, source_dir).change_log(EVENT_COLUMNS))))
     per_scope = t.groupBy(F.col("previous_label").alias("from_label"), F.col("label").alias("to_label"),
                           *SCOPE).agg(F.count(F.lit(1)).alias("n"))
     return per_scope.groupBy("from_label", "to_label").agg(
@@ -60,7 +61,8 @@ def label_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def busiest_label_owners(spark: SparkSession, source_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` owner profiles by selected events (a top-k report)."""
-    events = select_events(Sources(spark, source_dir).change_log()).where(F.col("owner_entity_id").isNotNull())
+    log = Sources(spark, source_dir).change_log(("id", *SCOPE))
+    events = select_events(log).where(F.col("owner_entity_id").isNotNull())
     per_scope = events.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("n"))
     per_owner = per_scope.groupBy("owner_entity_id").agg(
         F.sum("n").cast("bigint").alias("event_count"), F.count(F.lit(1)).alias("scope_count"))
@@ -73,7 +75,7 @@ def busiest_label_owners(spark: SparkSession, source_dir: str, top: int = 100) -
 def late_arrival_scopes(spark: SparkSession, source_dir: str,
                         cutoff: str = LATE_CUTOFF_DEFAULT) -> DataFrame:
     """Scopes touched by rows arriving at or after ``cutoff``, with how many arrived late."""
-    events = select_events(Sources(spark, source_dir).change_log())
+    events = select_events(Sources(spark, source_dir).change_log(("id", *SCOPE, "created_at", "_sdc_batched_at")))
     late = F.col("created_at").isNull() | (F.col("created_at") < ntz(cutoff))
     return events.where(F.col("_sdc_batched_at") >= ntz(cutoff)).groupBy(*SCOPE).agg(
         F.count(F.lit(1)).alias("new_event_count"),
@@ -84,7 +86,7 @@ def late_arrival_scopes(spark: SparkSession, source_dir: str,
 
 def change_log_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count of each known change-log defect, 0 when clean."""
-    return change_log_quality(Sources(spark, source_dir).change_log())
+    return change_log_quality(Sources(spark, source_dir).change_log((*EVENT_COLUMNS, "_sdc_batched_at")))
 
 
 def labels_active_at(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
@@ -138,7 +140,7 @@ def permissive_strict_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     model = strict.model_of(spark, source_dir)
     key = ["label", "label_value_active_from", "label_value_active_to"]
-    perm = label_intervals(src.change_log()).select(
+    perm = metric.intervals_of(src).select(
         F.col("label_owner_profile_id").alias("owner_entity_id"),
         F.lit("PROFILE").alias("owner_entity_type"), "entity_id", "entity_type", "team", *key,
         F.lit(1).alias("p"), F.lit(0).alias("s"))

@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.versions import VersionedTables
+
 STORE_DIR_CONF = "spark.ledgerline.storeDir"
 
 # Layout version of stored tables; a new layout never reads tables of an older one.
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -80,14 +82,20 @@ class TableStore:
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
         return cls(f"{shared_dir(spark)}/ledgerline/{STORE_LAYOUT}/{source_tag(source_dir)}")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _versions(self, spark: SparkSession, name: str) -> VersionedTables:
+        return VersionedTables(spark, f"{self.root}/{name}")
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing any earlier version whole,
-        and return the stored table (a fresh scan with a short plan)."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return df.sparkSession.read.parquet(self.path(name))
+        """Store ``df`` as the new version of table ``name`` and return the stored
+        table (a fresh scan with a short plan).
+
+        The earlier version stays in force until the new one is complete, and
+        stays readable to those who hold it.
+        """
+        version = self._versions(df.sparkSession, name).latest().next()
+        stored = version.write(df, "rows")
+        version.commit()
+        return stored
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        return self._versions(spark, name).latest().read("rows")

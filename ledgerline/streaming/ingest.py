@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.events import distinct_events
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import Sources
 
@@ -26,7 +25,7 @@ def change_log_ingest(spark: SparkSession, source_dir: str, store: TableStore |
     """
     store = store or TableStore.for_source(spark, source_dir)
     raw = Sources(spark, source_dir).change_log()  # fails on a column or type mismatch
-    clean = store.replace(distinct_events(raw), CLEAN_TABLE)
+    clean = store.replace(raw.distinct(), CLEAN_TABLE)
     raw_rows = raw.count()
     clean_rows = clean.count()
     report = spark.createDataFrame(

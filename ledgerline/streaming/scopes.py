@@ -5,65 +5,45 @@ invalidate exactly the scopes they belong to.  Refreshes recompute those
 scopes from their complete stored history and replace their rows; all other
 rows are kept as they are.  Scope keys are matched NULL-safely, so histories
 with a missing key column are refreshed like any other.
+
+Stored tables are kept in buckets of their scopes, and a refresh reads and
+rewrites only the buckets of the scopes it touches.  ``spark.ledgerline.buckets``
+sets their number when the tables are first stored; they keep it from then on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerline.functions.expressions import SCOPE
-from ledgerline.operators.events import select_events
-from ledgerline.sources.tables import TABLES
-
-EVENT_COLUMNS = [f.name for f in TABLES["change_log"][1].fields]
-STORED_EVENTS = T.StructType([*TABLES["change_log"][1].fields, T.StructField("part", T.IntegerType()),
-                              T.StructField("scope_bucket", T.IntegerType())])
-
-# Stored events are partitioned by a hash bucket of their scope, so a refresh
-# reads back only the buckets of the scopes it touches (partition pruning).
-SCOPE_BUCKETS = 64
-
-
-def scope_bucket() -> Column:
-    return F.pmod(F.xxhash64(*SCOPE), F.lit(SCOPE_BUCKETS)).cast("int")
-
 
-class BucketedEvents:
-    """Change-log rows received so far, stored per delivery and scope bucket.
+from ledgerline.functions.expressions import SCOPE, is_selected_event
+from ledgerline.sources.store import cut_lineage
+from ledgerline.sources.versions import Version
 
-    ``<root>/part=<n>/scope_bucket=<b>``: one folder per delivery (a stream
-    epoch or a refresh version), rewritten whole if that delivery is replayed.
-    """
+BUCKETS_CONF = "spark.ledgerline.buckets"
+DEFAULT_BUCKETS = "32"
 
-    def __init__(self, root: str):
-        self.root = root
+# Scope columns of events and strict rows, and of the permissive intervals table
+# (whose owner type is always PROFILE).
+EVENT_SCOPE = {c: c for c in SCOPE}
+INTERVAL_SCOPE = {"owner_entity_id": "label_owner_profile_id", "entity_id": "entity_id",
+                  "entity_type": "entity_type", "team": "team"}
 
-    def store(self, rows: DataFrame, part: int) -> None:
-        rows.select(*EVENT_COLUMNS, scope_bucket().alias("scope_bucket")).repartition("scope_bucket") \
-            .write.mode("overwrite") \
-            .partitionBy("scope_bucket").parquet(f"{self.root}/part={part}")
 
-    def of_scopes(self, scopes: DataFrame, upto_part: int) -> DataFrame:
-        """Stored rows of deliveries up to ``upto_part`` in the buckets of ``scopes``.
+def bucket_of(version: Version, *columns: str) -> Column:
+    """The bucket of a key in the tables of ``version``."""
+    count = version.meta.setdefault("buckets", int(version.store.spark.conf.get(BUCKETS_CONF, DEFAULT_BUCKETS)))
+    return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
-        The bucket list holds at most ``SCOPE_BUCKETS`` small integers, so it is
-        collected to prune partitions; scopes are matched exactly afterwards.
-        """
-        buckets = [r[0] for r in scopes.select(scope_bucket().alias("b")).distinct().collect()]
-        events = scopes.sparkSession.read.schema(STORED_EVENTS).parquet(self.root)
-        rows = events.where(F.col("scope_bucket").isin(buckets) & (F.col("part") <= upto_part))
-        return within(rows.select(*EVENT_COLUMNS), scopes)
 
-# Scope columns of the permissive intervals table (owner type is always PROFILE there).
-INTERVAL_SCOPE = {"owner_entity_id": "label_owner_profile_id", "entity_id": "entity_id",
-                  "entity_type": "entity_type", "team": "team"}
+def scope_bucket(version: Version, columns: dict[str, str] = EVENT_SCOPE) -> Column:
+    """The bucket of a scope; all tables agree on it, whatever they call the columns."""
+    return bucket_of(version, *[columns[c] for c in INTERVAL_SCOPE])
 
 
-def touched_scopes(new_rows: DataFrame) -> DataFrame:
-    """Distinct scopes of the selected events among ``new_rows``."""
-    return select_events(new_rows).select(*SCOPE).distinct()
+def distinct_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that ``rows`` fall into: at most as many small integers as there are buckets."""
+    return [r[0] for r in rows.select(bucket.alias("b")).distinct().collect()]
 
 
 def _match(df: DataFrame, scopes: DataFrame, columns: dict[str, str]) -> tuple[DataFrame, Column]:
@@ -74,19 +54,38 @@ def _match(df: DataFrame, scopes: DataFrame, columns: dict[str, str]) -> tuple[D
     return renamed, cond
 
 
-def within(df: DataFrame, scopes: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+def within(df: DataFrame, scopes: DataFrame, columns: dict[str, str] = EVENT_SCOPE) -> DataFrame:
     """Rows of ``df`` that belong to one of ``scopes``."""
-    renamed, cond = _match(df, scopes, columns or {c: c for c in SCOPE})
+    renamed, cond = _match(df, scopes, columns)
     return df.join(renamed, cond, "left_semi")
 
 
-def outside(df: DataFrame, scopes: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+def outside(df: DataFrame, scopes: DataFrame, columns: dict[str, str] = EVENT_SCOPE) -> DataFrame:
     """Rows of ``df`` that belong to none of ``scopes``."""
-    renamed, cond = _match(df, scopes, columns or {c: c for c in SCOPE})
+    renamed, cond = _match(df, scopes, columns)
     return df.join(renamed, cond, "left_anti")
 
 
-def replace_scopes(old: DataFrame, recomputed: DataFrame, scopes: DataFrame,
-                   columns: dict[str, str] | None = None) -> DataFrame:
-    """``old`` with the rows of ``scopes`` replaced by ``recomputed``."""
-    return outside(old, scopes, columns).unionByName(recomputed)
+def receive_events(version: Version, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the selected events among ``new_rows`` to the stored ones.
+
+    Returns the distinct scopes they touch and the complete histories of those
+    scopes.  Events received before are not stored twice.
+    """
+    selected = new_rows.where(is_selected_event())
+    scopes = cut_lineage(selected.select(*SCOPE).distinct())
+    buckets = distinct_buckets(scopes, scope_bucket(version))
+    first = not version.has("events")
+    rows = selected if first else version.read("events", buckets).unionByName(selected)
+    version.write_buckets(rows.repartition(*SCOPE).distinct(), "events", scope_bucket(version), buckets)
+    history = version.read("events", buckets)
+    return scopes, history if first else within(history, scopes)
+
+
+def replace_scopes(version: Version, table: str, recomputed: DataFrame, scopes: DataFrame,
+                   columns: dict[str, str] = EVENT_SCOPE) -> None:
+    """Replace the rows of ``scopes`` in a stored table by ``recomputed``."""
+    buckets = distinct_buckets(scopes, scope_bucket(version))
+    if version.has(table):
+        recomputed = outside(version.read(table, buckets), scopes, columns).unionByName(recomputed)
+    version.write_buckets(recomputed, table, scope_bucket(version, columns), buckets)

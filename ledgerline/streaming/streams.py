@@ -1,11 +1,11 @@
 """Structured Streaming jobs that keep stored tables current as change-log files arrive.
 
 The change log is read as a file stream.  Each micro-batch (``foreachBatch``)
-stores its rows under its epoch id (so a replayed epoch overwrites instead of
-duplicating), recomputes the scopes it touches from their complete stored
-history and commits new table versions tagged with the epoch.  The stream's
-checkpoint plus the committed epoch make a restart resume exactly where the
-last committed batch ended.
+adds its events to the stored ones, recomputes the scopes it touches from their
+complete stored history, and commits a new table version tagged with the epoch,
+in which only the buckets of those scopes are new.  The stream's checkpoint plus
+the committed epoch make a restart resume exactly where the last committed batch
+ended; an epoch that was stopped before its commit leaves no trace.
 """
 
 from __future__ import annotations
@@ -15,20 +15,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.expressions import is_open
 from ledgerline.operators.events import strict_events
 from ledgerline.operators.permissive import label_intervals
 from ledgerline.operators.strict import reconstruct
 from ledgerline.plans.strict import StrictModel, history_from_model
 from ledgerline.sources.store import TableStore, cut_lineage
 from ledgerline.sources.tables import TABLES, Sources, table_path
+from ledgerline.sources.versions import Version, VersionedTables
+from ledgerline.streaming.refresh import replace_intervals
 from ledgerline.streaming.scopes import (
     INTERVAL_SCOPE,
-    BucketedEvents,
+    bucket_of,
+    distinct_buckets,
+    receive_events,
     replace_scopes,
-    touched_scopes,
+    scope_bucket,
     within,
 )
-from ledgerline.streaming.state import VersionedTables
 
 
 def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -46,58 +50,43 @@ def change_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 class ScopeStream:
-    """Runs a per-scope maintenance function over each micro-batch of change-log rows."""
+    """Runs ``update(version, history, scopes)`` over each micro-batch of change-log rows."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 update: Callable[[DataFrame, DataFrame, int, int | None], None]):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, update: Callable[[Version, DataFrame, DataFrame], None]):
         self.tables = VersionedTables(spark, root)
-        self.events = BucketedEvents(f"{root}/events")
         self.checkpoint = f"{root}/_checkpoint"
         self.update = update
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         last = self.tables.latest()
-        if last is not None and last[1]["epoch"] >= epoch_id:
+        if last.meta.get("epoch", -1) >= epoch_id:
             return
-        self.events.store(batch, epoch_id)
-        scopes = cut_lineage(touched_scopes(batch))
-        version = epoch_id + 1
-        self.update(self.events.of_scopes(scopes, epoch_id), scopes, version, None if last is None else last[0])
-        self.tables.commit(version, {"epoch": epoch_id})
+        version = last.next()
+        scopes, history = receive_events(version, batch)
+        self.update(version, history, scopes)
+        version.commit(epoch=epoch_id)
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame) -> Version:
+        """Consume what has arrived and return the latest version of the tables."""
         query = (stream.writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-
-
-def _intervals_update(tables: VersionedTables):
-    def update(events: DataFrame, scopes: DataFrame, version: int, prev: int | None) -> None:
-        recomputed = label_intervals(events)
-        if prev is None:
-            tables.write(recomputed, "intervals", version)
-        else:
-            tables.write(replace_scopes(tables.read("intervals", prev), recomputed, scopes, INTERVAL_SCOPE),
-                         "intervals", version)
-    return update
-
-
-def _latest(tables: VersionedTables, table: str, empty: Callable[[], DataFrame]) -> DataFrame:
-    last = tables.latest()
-    return empty() if last is None else tables.read(table, last[0])
+        return self.tables.latest()
 
 
 def label_intervals_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Maintain the permissive intervals from the change log read as a stream; return them."""
     store = store or TableStore.for_source(spark, source_dir)
-    root = f"{store.root}/streams/label_intervals"
-    job = ScopeStream(spark, root, lambda *a: None)
-    job.update = _intervals_update(job.tables)
-    job.run(change_log_stream(spark, source_dir))
-    return _latest(job.tables, "intervals",
-                   lambda: label_intervals(Sources(spark, source_dir).change_log().limit(0)))
+
+    def update(version: Version, history: DataFrame, scopes: DataFrame) -> None:
+        replace_intervals(version, label_intervals(history), scopes)
+
+    latest = ScopeStream(spark, f"{store.root}/streams/label_intervals", update).run(
+        change_log_stream(spark, source_dir))
+    if latest.has("intervals"):
+        return latest.read("intervals")
+    return label_intervals(Sources(spark, source_dir).change_log().limit(0))
 
 
 def open_labels_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -108,33 +97,29 @@ def open_labels_stream(spark: SparkSession, source_dir: str, store: TableStore |
     proportion to the scopes it touches.
     """
     store = store or TableStore.for_source(spark, source_dir)
-    root = f"{store.root}/streams/open_labels"
-    job = ScopeStream(spark, root, lambda *a: None)
-    tables = job.tables
     key = ["label", "entity_id", "entity_type"]
 
     def open_counts(intervals: DataFrame, sign: int) -> DataFrame:
-        return intervals.where(F.col("label_value_active_to") == F.lit("9999-01-01").cast("timestamp_ntz")) \
+        return intervals.where(is_open("label_value_active_to")) \
             .groupBy(*key).agg((F.count(F.lit(1)) * sign).alias("open_count"))
 
-    def update(events: DataFrame, scopes: DataFrame, version: int, prev: int | None) -> None:
-        recomputed = cut_lineage(label_intervals(events))
-        if prev is None:
-            tables.write(recomputed, "intervals", version)
-            tables.write(open_counts(recomputed, 1), "open_counts", version)
-            return
-        old = tables.read("intervals", prev)
-        delta = open_counts(recomputed, 1).unionByName(open_counts(within(old, scopes, INTERVAL_SCOPE), -1))
-        counts = tables.read("open_counts", prev).unionByName(delta).groupBy(*key) \
-            .agg(F.sum("open_count").alias("open_count")).where(F.col("open_count") != 0)
-        tables.write(counts, "open_counts", version)
-        tables.write(replace_scopes(old, recomputed, scopes, INTERVAL_SCOPE), "intervals", version)
-
-    job.update = update
-    job.run(change_log_stream(spark, source_dir))
-    counts = _latest(tables, "open_counts",
-                     lambda: spark.createDataFrame([], "label string, entity_id string, entity_type string, "
-                                                       "open_count bigint"))
+    def update(version: Version, history: DataFrame, scopes: DataFrame) -> None:
+        recomputed = cut_lineage(label_intervals(history))
+        delta = open_counts(recomputed, 1)
+        if version.has("intervals"):
+            old = version.read("intervals", distinct_buckets(scopes, scope_bucket(version)))
+            delta = delta.unionByName(open_counts(within(old, scopes, INTERVAL_SCOPE), -1))
+        replace_scopes(version, "intervals", recomputed, scopes, INTERVAL_SCOPE)
+        delta = cut_lineage(delta)
+        buckets = distinct_buckets(delta, bucket_of(version, *key))
+        if version.has("open_counts"):
+            delta = version.read("open_counts", buckets).unionByName(delta)
+        counts = delta.groupBy(*key).agg(F.sum("open_count").alias("open_count")).where(F.col("open_count") != 0)
+        version.write_buckets(counts, "open_counts", bucket_of(version, *key), buckets)
+
+    latest = ScopeStream(spark, f"{store.root}/streams/open_labels", update).run(change_log_stream(spark, source_dir))
+    counts = latest.read("open_counts") if latest.has("open_counts") else spark.createDataFrame(
+        [], "label string, entity_id string, entity_type string, open_count bigint")
     return counts.groupBy("label").agg(
         F.sum("open_count").cast("bigint").alias("open_interval_count"),
         F.count(F.lit(1)).alias("entity_count"))
@@ -149,25 +134,14 @@ def strict_history_stream_upsert(spark: SparkSession, source_dir: str,
     """
     store = store or TableStore.for_source(spark, source_dir)
     src = Sources(spark, source_dir)
-    root = f"{store.root}/streams/strict_history"
-    job = ScopeStream(spark, root, lambda *a: None)
-    tables = job.tables
-
-    def update(events: DataFrame, scopes: DataFrame, version: int, prev: int | None) -> None:
-        rows = reconstruct(strict_events(events))
-        part = history_from_model(StrictModel(events=None, rows=cut_lineage(rows)),
-                                  src.label_registry(), src.label_case_links())
-        if prev is None:
-            tables.write(part, "strict_history", version)
-        else:
-            tables.write(replace_scopes(tables.read("strict_history", prev), part, scopes),
-                         "strict_history", version)
-
-    job.update = update
-    job.run(change_log_stream(spark, source_dir))
-
-    def empty() -> DataFrame:
-        model = StrictModel(events=None, rows=reconstruct(strict_events(src.change_log().limit(0))))
-        return history_from_model(model, src.label_registry(), src.label_case_links())
-
-    return _latest(tables, "strict_history", empty)
+
+    def history_of(events: DataFrame) -> DataFrame:
+        rows = cut_lineage(reconstruct(strict_events(events)))
+        return history_from_model(StrictModel(events=None, rows=rows), src.label_registry(), src.label_case_links())
+
+    def update(version: Version, history: DataFrame, scopes: DataFrame) -> None:
+        replace_scopes(version, "strict_history", history_of(history), scopes)
+
+    latest = ScopeStream(spark, f"{store.root}/streams/strict_history", update).run(
+        change_log_stream(spark, source_dir))
+    return latest.read("strict_history") if latest.has("strict_history") else history_of(src.change_log().limit(0))

@@ -46,13 +46,12 @@ def test_event_filters_and_columns_reach_the_scan(spark, sf0001):
 def test_reconstruction_shuffles_once_on_the_scope(spark, sf0001):
     text = plan_text(strict.model_of(spark, sf0001).rows)
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
-    # One exchange de-duplicates replays (with a map-side partial aggregate), one
-    # brings each scope together; every window then runs inside that partitioning.
-    assert len(exchanges) == 2
+    # One exchange brings each scope together; replays are removed and every window runs inside it.
+    assert len(exchanges) == 1
     assert "owner_entity_id" in exchanges[0] and "team" in exchanges[0]
 
 
 def test_permissive_pairing_needs_no_extra_exchange(spark, sf0001):
     text = plan_text(metric.intervals_of(Sources(spark, sf0001)))
-    assert len([line for line in text.splitlines() if "Exchange hashpartitioning" in line]) == 2
+    assert len([line for line in text.splitlines() if "Exchange hashpartitioning" in line]) == 1
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
