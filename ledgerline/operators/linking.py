@@ -118,9 +118,12 @@ def flag_lookback(df: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         .withColumn("included_in_90d_sar_value", F.col("action_to_label_days") <= days)
 
 
-def attach_movements(linked: DataFrame, movements: DataFrame) -> DataFrame:
-    """Keep (interval, movement) rows with a valid movement and add its attributes."""
-    return flag_lookback(linked.join(valid_movements(movements), "movement_key"))
+def attach_movements(linked: DataFrame, movements: DataFrame, how: str = "inner") -> DataFrame:
+    """Keep (interval, movement) rows with a valid movement and add its attributes.
+
+    With ``how="left"`` the other rows stay, with NULL attributes.
+    """
+    return flag_lookback(linked.join(valid_movements(movements), "movement_key", how))
 
 
 def case_links(subjects: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -152,15 +155,18 @@ def case_links(subjects: DataFrame, resolutions: DataFrame) -> DataFrame:
     ).select("profile_id", *CASE_COLUMNS)
 
 
-def interval_join(labelled: DataFrame, cases: DataFrame) -> DataFrame:
-    """Cases of the movement owner whose link time lies in ``[from, to)``."""
+def interval_join(labelled: DataFrame, cases: DataFrame, how: str = "inner") -> DataFrame:
+    """Cases of the movement owner whose link time lies in ``[from, to)``.
+
+    With ``how="left"`` rows without such a case stay, with NULL case columns.
+    """
     c = cases.withColumnRenamed("profile_id", "_case_profile_id")
     cond = (
         (F.col("_case_profile_id") == F.col("transaction_profile_id"))
         & (F.col("case_link_timestamp") >= F.col("label_value_active_from"))
         & (F.col("case_link_timestamp") < F.col("label_value_active_to"))
     )
-    return labelled.join(c, cond).drop("_case_profile_id")
+    return labelled.join(c, cond, how).drop("_case_profile_id")
 
 
 def rank_case_links(linked: DataFrame) -> DataFrame:

@@ -61,13 +61,13 @@ def cases_of(src: Sources) -> DataFrame:
     return case_links(src.case_subjects(), src.case_resolutions())
 
 
-def links_of(src: Sources) -> DataFrame:
+def links_of(src: Sources, intervals: DataFrame | None = None) -> DataFrame:
     """Interval x movement x case links without the case rank.
 
     Nothing is stored in between, so filters on the lookback, the window or the
     case attributes are applied before or in the joins.
     """
-    return interval_join(labelled_movements_of(src), cases_of(src))
+    return interval_join(labelled_movements_of(src, intervals), cases_of(src))
 
 
 def investigation_base(src: Sources, intervals: DataFrame | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerline.functions.expressions import (
     SCOPE,
     count_where,
     days_between,
+    in_period,
     is_open,
     is_selected_event,
     month_start,
@@ -22,14 +23,18 @@ from ledgerline.functions.expressions import (
 )
 from ledgerline.operators.events import annotate_events, scope_window, select_events, transitions
 from ledgerline.operators.linking import (
+    attach_movements,
     bridge_key,
     exclude_label_group,
+    interval_join,
     movement_bridge,
     valid_movements,
 )
-from ledgerline.operators.metrics import eligible_links
+from ledgerline.operators.metrics import BOTH, CURRENT_ONLY, MATURE_WINDOW, eligible_links, movement_comparison
+from ledgerline.operators.permissive import label_intervals
 from ledgerline.operators.quality import change_log_quality
 from ledgerline.plans import metric, strict
+from ledgerline.sources.store import cut_lineage
 from ledgerline.sources.tables import Sources
 
 AS_OF_DEFAULT = "2026-08-01 00:00:00"
@@ -346,6 +351,111 @@ def case_link_latency(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.sum(F.col("n") * F.col("days")) / F.sum("n")).alias("mean_days"))
 
 
+def label_source_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per analyst, rule or service that starts labels: how far its intervals get, and the value they support.
+
+    A NULL source is a source of its own.  A movement labelled by several
+    sources counts fully in each.
+    """
+    src = Sources(spark, source_dir)
+    source, interval = "label_value_started_by", "label_start_event_id"
+    intervals = cut_lineage(exclude_label_group(metric.intervals_of(src)))
+    linked = interval_join(metric.labelled_movements_of(src, intervals), metric.cases_of(src), "left")
+    counted = F.coalesce(F.col("included_in_90d_sar_value") & F.col("case_id_inv").isNotNull()
+                         & F.col("subject_alert_type_enhanced").isNotNull(), F.lit(False))
+    pairs = cut_lineage(linked.groupBy(source, interval, "money_movement_id").agg(
+        F.bool_or(F.col("case_id_inv").isNotNull()).alias("linked"),
+        F.coalesce(F.bool_or("is_externally_reported"), F.lit(False)).alias("reported"),
+        F.bool_or(counted).alias("counted"), F.max("action_amount_gbp").alias("amount")))
+    reached = pairs.groupBy(source, interval).agg(F.bool_or("linked").alias("linked"),
+                                                  F.bool_or("reported").alias("reported"))
+    values = pairs.where("counted").groupBy(source, "money_movement_id").agg(F.max("amount").alias("amount"))
+    parts = intervals.groupBy(source).agg(F.count(F.lit(1)).alias("interval_count")).unionByName(
+        reached.groupBy(source).agg(F.count(F.lit(1)).alias("movement_interval_count"),
+                                    count_where(F.col("linked")).alias("linked_interval_count"),
+                                    count_where(F.col("reported")).alias("reported_interval_count")),
+        allowMissingColumns=True).unionByName(
+        values.groupBy(source).agg(F.sum("amount").alias("value_gbp")), allowMissingColumns=True)
+
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    counts = ["interval_count", "movement_interval_count", "linked_interval_count", "reported_interval_count"]
+    return parts.groupBy(source).agg(
+        *[total(c).cast("bigint").alias(c) for c in counts],
+        (total("reported_interval_count") / total("interval_count")).alias("reported_share"),
+        total("value_gbp").cast("decimal(28,2)").alias("value_gbp"))
+
+
+def metric_difference_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why only one of the existing and proposed SAR metrics counts a movement.
+
+    The reason is the first requirement that the movement fails in the other
+    metric.  How far each labelled movement gets is worked out once, and gives
+    both the proposed fact and the reasons.
+    """
+    src = Sources(spark, source_dir)
+    linked = interval_join(attach_movements(metric.entity_movements(src), src.movements(), "left"),
+                           metric.cases_of(src), "left")
+    has_case = F.col("case_id_inv").isNotNull()
+    in_time = has_case & F.coalesce("included_in_90d_sar_value", F.lit(False))
+    traced = cut_lineage(linked.groupBy("money_movement_id").agg(
+        F.bool_or(has_case).alias("has_case"), F.bool_or(in_time).alias("in_time"),
+        F.bool_or(in_time & F.col("subject_alert_type_enhanced").isNotNull()).alias("in_fact"),
+        F.max("action_completed_at_timestamp").alias("action_completed_at_timestamp"),
+        F.max("action_amount_gbp").alias("action_amount_gbp")))
+    valid = valid_movements(src.movements()).select(
+        F.col("movement_key").cast("string").alias("money_movement_id"), F.lit(True).alias("is_valid")).distinct()
+    in_window = in_period("action_completed_at_timestamp", *MATURE_WINDOW)
+    existing = src.baseline_metric().groupBy(F.col("money_movement_id").cast("string").alias("money_movement_id")).agg(
+        F.coalesce(F.bool_or(in_window), F.lit(False)).alias("metric_in_window"),
+        F.coalesce(F.bool_or(in_window & F.col("included_in_90d_sar_vol_kri")), F.lit(False)).alias("metric_in_time"))
+    current_only = F.when(F.col("is_valid").isNull(), "NO_VALID_MOVEMENT").when(F.col("has_case").isNull(), "NO_LABEL") \
+        .when(~F.col("has_case"), "NO_CASE_LINK").when(~F.col("in_time"), "OUTSIDE_LOOKBACK") \
+        .when(~F.col("in_fact"), "NO_ALERT_TYPE").otherwise("OUTSIDE_WINDOW")
+    proposed_only = F.when(F.col("metric_in_window").isNull(), "NOT_IN_METRIC") \
+        .when(~F.col("metric_in_window"), "OUTSIDE_WINDOW").when(~F.col("metric_in_time"), "OUTSIDE_LOOKBACK") \
+        .otherwise("NO_ALERT_TYPE")
+    one_sided = movement_comparison(src.baseline_metric(), traced.where("in_fact")).where(
+        F.col("comparison_bucket") != BOTH)
+    stages = traced.select("money_movement_id", "has_case", "in_time", "in_fact")
+    return one_sided.join(stages, "money_movement_id", "left").join(valid, "money_movement_id", "left") \
+        .join(existing, "money_movement_id", "left").select(
+            "money_movement_id", "comparison_bucket",
+            F.when(F.col("comparison_bucket") == CURRENT_ONLY, current_only).otherwise(proposed_only).alias("reason"),
+            F.coalesce("current_value_gbp", "proposed_value_gbp").alias("value_gbp"))
+
+
+def sar_value_restatement(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Per month, the SAR value as it could be reported at ``as_of`` and as it stands now.
+
+    The earlier view knows only the label events that had arrived and the cases
+    that were linked by then.
+    """
+    src = Sources(spark, source_dir)
+    then = ntz(as_of)
+    arrived = src.change_log((*metric.CHANGE_LOG_COLUMNS, "_sdc_batched_at")).where(
+        F.col("_sdc_batched_at") < then).select(*metric.CHANGE_LOG_COLUMNS)
+    known = metric.links_of(src, label_intervals(arrived)).where(
+        (F.col("case_link_timestamp") < then) & (F.col("action_completed_at_timestamp") < then))
+
+    def side(fact: DataFrame, reported: int) -> DataFrame:
+        return fact.select("money_movement_id", month_start("action_completed_at_timestamp").alias("month"),
+                           F.coalesce("action_amount_gbp", F.lit(0)).alias("amount"), F.lit(reported).alias("reported"))
+
+    sides = side(metric.fact_of(src, known), 1).unionByName(side(metric.fact_of(src), 0))
+    is_reported = F.col("reported") == 1
+    movements = sides.groupBy("money_movement_id", "month").agg(
+        F.max(F.when(is_reported, F.col("amount"))).alias("reported"),
+        F.max(F.when(~is_reported, F.col("amount"))).alias("current"))
+    reported, current = (F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)") for c in ("reported", "current"))
+    return movements.groupBy("month").agg(
+        reported.alias("reported_value_gbp"), current.alias("current_value_gbp"),
+        (current - reported).cast("decimal(28,2)").alias("change_gbp"),
+        count_where(F.col("reported").isNull()).alias("added_movement_count"),
+        count_where(F.col("current").isNull()).alias("removed_movement_count"))
+
+
 # ---- strict history --------------------------------------------------------
 
 def origin_case_counts(spark: SparkSession, source_dir: str) -> DataFrame:
