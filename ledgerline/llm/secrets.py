@@ -5,7 +5,9 @@ hex strings.  Besides, any string next to a sensitive word is a candidate.  It
 is reported when it hardly compresses: zstandard is primed with the names used
 in the corpus's own assignments and with the text around the candidate, and
 the bytes that the candidate adds are compared with its length.  Ordinary
-names and repeated values cost little; random keys cost what they weigh.
+names cost little; random keys cost what they weigh.  Other copies of the
+candidate are blanked in that text, so a repeated key stays novel, and a
+repeated string counts only if its letters do not follow each other as in words.
 """
 
 from __future__ import annotations
@@ -34,6 +36,13 @@ CANDIDATE = re.compile(
 ASSIGNED_NAME = re.compile(rb"([A-Za-z_][A-Za-z_]{2,39})[\"']?\x20?[:=]")
 CONTEXT_BYTES = 512
 MIN_NOVELTY = 0.8
+PIECE = re.compile(rb"[A-Za-z0-9]{12,}")
+# The pairs of letters most frequent in words: a first letter and all that follow it.
+COMMON_PAIRS = frozenset(row[0] + after for row in (
+    "aabcdegilmnoprstu belo caehilot daeios eabcdefghilmnopqrstuvxz feio gaei habehilnorst iabcdefglmnoprstv ja ke "
+    "laeiloy maeiop nabcdeghilmnopqrstuv oacdefilmnoprstuw paeflor qu rabceghilmnorstu sacehilmoprstu taehilorstyz "
+    "uabceilmnoprstx vei wh xet zu").split() for after in row[1:])
+MIN_COMMON = 0.6
 # Names in the compression dictionary.
 DICTIONARY_NAMES = 4096
 
@@ -52,6 +61,13 @@ def known_formats(text: bytes, lower: bytes) -> list[tuple[int, int, str]]:
     return found + [(m.start(), m.end(), "hex") for m in LONG_HEX.finditer(text)]
 
 
+def like_words(string: bytes) -> bool:
+    """Whether most neighbouring characters are pairs of letters as in words; separators and capitals start words."""
+    text = string.decode()
+    pairs = [a + b for a, b in zip(text, text[1:]) if a.isalnum() and b.isalnum() and not (a.islower() and b.isupper())]
+    return sum(pair.lower() in COMMON_PAIRS for pair in pairs) >= MIN_COMMON * len(pairs)
+
+
 class Novelty:
     """Marginal compressed bytes of a string against its surroundings and a dictionary of names."""
 
@@ -62,9 +78,20 @@ class Novelty:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False)
 
     def of(self, text: bytes, start: int, end: int) -> float:
-        context = text[max(0, start - CONTEXT_BYTES):start] + b" " + text[end:end + CONTEXT_BYTES] + b" "
+        string, length = text[start:end], end - start
+        # One length more on both sides, so that a copy at the edge is seen whole.
+        before = text[max(0, start - CONTEXT_BYTES - length):start]
+        after = text[end:end + CONTEXT_BYTES + length]
+        repeated = False
+        for piece in (string, *PIECE.findall(string)):
+            if piece in before or piece in after:
+                repeated, blank = True, b" " * len(piece)
+                before, after = before.replace(piece, blank), after.replace(piece, blank)
+        if repeated and like_words(string):
+            return 0.0
+        context = before[-CONTEXT_BYTES:] + b" " + after[:CONTEXT_BYTES] + b" "
         size = len(self.compressor.compress(context))
-        return min(1.0, max(0.0, (len(self.compressor.compress(context + text[start:end])) - size) / (end - start)))
+        return min(1.0, max(0.0, (len(self.compressor.compress(context + string)) - size) / length))
 
 
 def text_secrets(text: bytes, novelty: Novelty, min_novelty: float = MIN_NOVELTY) -> list[dict]:
