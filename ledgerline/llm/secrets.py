@@ -1,18 +1,21 @@
 """Find credentials in texts: known formats, and strings that compression calls novel.
 
-Known formats are assignments to password-like names, access key ids and long
-hex strings.  Besides, any string next to a sensitive word is a candidate.  It
-is reported when it hardly compresses: zstandard is primed with the names used
+Known formats are assignments to password-like names, access key ids, long hex
+strings and private key blocks.  Besides, every string near a sensitive word, on
+either side and on other lines too, is a candidate.  It is reported when it
+hardly compresses: zstandard is primed with the names used
 in the corpus's own assignments and with the text around the candidate, and
 the bytes that the candidate adds are compared with its length.  Ordinary
 names cost little; random keys cost what they weigh.  Other copies of the
-candidate are blanked in that text, so a repeated key stays novel, and a
-repeated string counts only if its letters do not follow each other as in words.
+candidate are blanked in that text, so a repeated key stays novel.  Strings whose
+letters follow each other as in words are names, unless they hold a digit and
+are assigned to a sensitive word.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import byte_slices, corpus_table, utf8
 
-KINDS = ("assign", "access", "hex", "novel")
+KINDS = ("assign", "access", "hex", "private", "novel")
 ASSIGNED_LENGTH = 8
 ASSIGNMENT = re.compile(
     rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE)
@@ -29,10 +32,20 @@ ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]{12,}")
 LONG_HEX = re.compile(rb"[0-9a-f]{32,}")
 ASSIGNMENT_WORDS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 
-SENSITIVE_WORDS = (b"passw", b"pwd", b"secret", b"token", b"api", b"auth", b"bearer", b"credential", b"private", b"key")
-CANDIDATE = re.compile(
-    rb"(?:passw|pwd|secret|token|api|auth|bearer|credential|private|key)[^\n]{0,32}?"
-    rb"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])([A-Za-z0-9+/_=-]{12,})", re.IGNORECASE)
+PRIVATE_KEY = re.compile(rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+# The lines of a key block that breaks off before its end.
+KEY_LINES = re.compile(rb"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{16,}+=*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]++=*+\s*+\Z)?")
+
+SENSITIVE_WORD = re.compile(rb"passw|pwd|secret|token|api|auth|bearer|credential|private|key")
+# Bytes between a sensitive word and a candidate.
+REACH = 80
+MIN_LENGTH = 12
+CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}+={0,2}" % MIN_LENGTH)
+INSIDE = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
+LETTER, DIGIT = re.compile(rb"[A-Za-z]"), re.compile(rb"[0-9]")
+ASSIGNED = re.compile(
+    rb"(?:passw|pwd|secret|token|api|auth|bearer|credential|private|key)[a-z_]{0,16}[\"']?\s{0,4}[:=]\s{0,4}[\"']?\Z",
+    re.IGNORECASE)
 ASSIGNED_NAME = re.compile(rb"([A-Za-z_][A-Za-z_]{2,39})[\"']?\x20?[:=]")
 CONTEXT_BYTES = 512
 MIN_NOVELTY = 0.8
@@ -58,9 +71,31 @@ def known_formats(text: bytes, lower: bytes) -> list[tuple[int, int, str]]:
         found = [(m.start(), m.end(), "assign") for m in ASSIGNMENT.finditer(text) if len(m[1]) >= ASSIGNED_LENGTH]
     if b"AKIA" in text:
         found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text)]
+    if b"PRIVATE KEY" in text:
+        for m in PRIVATE_KEY.finditer(text):
+            end = text.find(b"-----", m.end())
+            if not text.startswith(b"-----END", end):
+                end = KEY_LINES.match(text, m.end()).end()
+            if end > m.end():
+                found.append((m.end(), end, "private"))
     return found + [(m.start(), m.end(), "hex") for m in LONG_HEX.finditer(text)]
 
 
+def near_strings(text: bytes, lower: bytes) -> Iterator[tuple[int, int]]:
+    """Byte spans of all strings with a letter that stand within ``REACH`` of a sensitive word or hold one."""
+    done = 0
+    for word in SENSITIVE_WORD.finditer(lower):
+        at = max(done, word.start() - REACH)
+        while at > done and text[at - 1] in INSIDE:
+            at -= 1
+        while m := CANDIDATE.search(text, at, word.end() + REACH + MIN_LENGTH):
+            m = CANDIDATE.match(text, m.start())
+            at = m.end()
+            if LETTER.search(m[0]):
+                yield m.span()
+        done = at
+
+
 def like_words(string: bytes) -> bool:
     """Whether most neighbouring characters are pairs of letters as in words; separators and capitals start words."""
     text = string.decode()
@@ -68,6 +103,12 @@ def like_words(string: bytes) -> bool:
     return sum(pair.lower() in COMMON_PAIRS for pair in pairs) >= MIN_COMMON * len(pairs)
 
 
+def is_name(text: bytes, start: int, end: int) -> bool:
+    """Whether a string is made of words, and is no value with a digit assigned to a sensitive word."""
+    string = text[start:end]
+    return like_words(string) and not (DIGIT.search(string) and ASSIGNED.search(text, max(0, start - 48), start))
+
+
 class Novelty:
     """Marginal compressed bytes of a string against its surroundings and a dictionary of names."""
 
@@ -98,13 +139,14 @@ def text_secrets(text: bytes, novelty: Novelty, min_novelty: float = MIN_NOVELTY
     """All secrets of one text by start, then kind; positions count characters, ends are exclusive."""
     lower = text.lower()
     found = [(*span, None) for span in known_formats(text, lower)]
-    if any(word in lower for word in SENSITIVE_WORDS):
-        taken = list(found)
-        for m in CANDIDATE.finditer(text):
-            start, end = m.span(1)
-            if all(end <= s or e <= start for s, e, *_ in taken):
-                if (value := novelty.of(text, start, end)) >= min_novelty:
-                    found.append((start, end, "novel", value))
+    taken = bytearray(len(text) if found else 0)
+    for start, end, *_ in found:
+        taken[start:end] = b"x" * (end - start)
+    for start, end in near_strings(text, lower):
+        if any(taken[start:end]) or is_name(text, start, end):
+            continue
+        if (value := novelty.of(text, start, end)) >= min_novelty:
+            found.append((start, end, "novel", value))
     if not found:
         return []
     found.sort(key=lambda x: (x[0], KINDS.index(x[2])))
@@ -172,7 +214,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     def joined(rows: Column | str) -> Column:
         return F.array_join(F.transform(rows, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    known = F.filter("secrets", lambda s: s["kind"] != "novel")
+    known = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"), joined("secrets").alias("spans"))
