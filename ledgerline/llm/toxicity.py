@@ -3,8 +3,9 @@
 A disguised word is read as a noisy channel's output: look-alike symbols for
 letters, letters set apart, letters repeated.  Every such place becomes a
 lattice of the letters it may stand for, and Viterbi decoding under a character
-language model of the whole corpus picks the likeliest spelling.  The restored
-words join the text's own, and a logistic regression over words and word
+language model of the whole corpus picks the likeliest spelling.  Where doubled
+letters, a last symbol or a row of single letters can be meant either way, each
+way is decoded.  The restored words join the text's own, and a logistic regression over words and word
 beginnings, learned from labelled documents, scores the whole text.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,13 @@ _CODE = np.where(LETTERS, 27, 0).astype(np.int32)
 _CODE[0x61:0x7B] = range(1, 27)
 _DIGITS = byte_class([(0x30, 0x39)])
 _SYMBOLS = byte_class([(ord(c), ord(c)) for c in LOOKALIKES])
-_TOKEN = re.compile(rb"[a-z0-9@$!|+\x80-\xff]+")
+_TOKEN = LETTERS | _SYMBOLS | _DIGITS
+_TWICE, _ALL_TWICE = re.compile(rb"(.)\1"), re.compile(rb"(?:(.)\1)+")
 _APART = re.compile(rb"(?<![a-z0-9])[a-z0-9@$!|](?:([ ._*-])[a-z0-9@$!|](?![a-z0-9])){2,}")
 # Beginnings of a word that count as features besides the word itself, in bytes.
 BEGINNINGS = (4, 5, 6)
+# Tokens whose readings are kept for the next time they occur.
+KEPT_READINGS = 1 << 17
 
 
 def character_counts(documents: DataFrame) -> DataFrame:
@@ -80,13 +84,18 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return np.log(chance).astype(np.float32)
 
 
-def restore(token: bytes, model: np.ndarray) -> bytes:
-    """The likeliest plain spelling of one lower-case token without separators."""
+def restore(token: bytes, model: np.ndarray, doubled: bool = False, apart: bool = False) -> bytes:
+    """The likeliest plain spelling of one lower-case token without separators.
+
+    With ``doubled`` a letter written twice may stand for one; with ``apart`` a
+    new word may begin at every letter.
+    """
     lattice: list[tuple[str, ...]] = []
     for run in re.finditer(r"(.)\1*", token.decode("utf-8", "replace")):
         letters = LOOKALIKES.get(run[1], run[1])
-        copies = (1, 2) if len(run[0]) > 2 else (len(run[0]),)
-        lattice.append(tuple(x * n for x in letters for n in copies))
+        copies = (1, 2) if len(run[0]) > 2 - doubled else (len(run[0]),)
+        options = tuple(x * n for x in letters for n in copies)
+        lattice.append(options + tuple(" " + x for x in options) if apart and lattice else options)
     paths = {(0, 0, 0): (0.0, "")}
     for options in lattice:
         reached: dict[tuple, tuple[float, str]] = {}
@@ -103,35 +112,54 @@ def restore(token: bytes, model: np.ndarray) -> bytes:
     return max((score + float(model[at][0]), text) for at, (score, text) in paths.items())[1].encode()
 
 
-def disguised_words(text: bytes, model: np.ndarray) -> list[bytes]:
-    """Restored spellings of all places in a lower-case text that look disguised."""
-    data = np.frombuffer(text, np.uint8)
-    if len(data) < 3:
+def readings(token: bytes, model: np.ndarray, apart: bool = False) -> list[bytes]:
+    """All distinct restored spellings of one token, without the token itself unless its letters stood apart."""
+    found = []
+    for form in {token, token.rstrip(b"!|+$@")} - {b""}:
+        found.append(restore(form, model))
+        if _TWICE.search(form):
+            found.append(restore(form, model, doubled=True))
+            if _ALL_TWICE.fullmatch(form):
+                found.append(restore(form[::2], model))
+    if apart:
+        found.append(restore(token, model, apart=True))
+    return sorted({*found} - (set() if apart else {token}))
+
+
+def disguised_words(text: bytes, model: np.ndarray, known: dict[bytes, list[bytes]] | None = None) -> list[bytes]:
+    """Restored spellings of all places in a lower-case text that look disguised.
+
+    ``known`` keeps the readings of tokens from one text to the next.
+    """
+    data, known = np.frombuffer(text, np.uint8), {} if known is None else known
+    if len(data) < 2:
         return []
-    plain, symbol, digit = LETTERS[data], _SYMBOLS[data], _DIGITS[data]
-    places = np.flatnonzero(symbol[:-1] & plain[1:] | plain[:-1] & digit[1:]).tolist()
-    places += np.flatnonzero(plain[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])).tolist()
-    found, end = [], 0
-    for place in sorted(places):
-        if place >= end:
-            start = max(text.rfind(c, 0, place) for c in (b" ", b"\n", b"\t")) + 1
-            for token in _TOKEN.finditer(text, max(start, end)):
-                end = token.end()
-                if end > place:
-                    found.append(restore(token[0], model))
-                    break
+    plain, symbol = LETTERS[data], _SYMBOLS[data]
+    place = symbol[:-1] & plain[1:] | plain[:-1] & (symbol | _DIGITS[data])[1:] | plain[1:] & (data[1:] == data[:-1])
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], _TOKEN[data], [False]]).astype(np.int8)))
+    found = []
+    for i in np.unique(np.searchsorted(edges[::2], np.flatnonzero(place), "right") - 1).tolist():
+        token = text[edges[2 * i]:edges[2 * i + 1]]
+        if token not in known:
+            if len(known) >= KEPT_READINGS:
+                known.clear()
+            known[token] = readings(token, model)
+        found += known[token]
     single = np.zeros(len(data) + 2, bool)
     single[1:-1] = plain | symbol
     alone = single[1:-1] & ~single[:-2] & ~single[2:]
     if (alone[:-4] & alone[2:-2] & alone[4:]).any():
-        found += [restore(m[0].replace(m[1], b""), model) for m in _APART.finditer(text)]
+        for m in _APART.finditer(text):
+            found += readings(m[0].replace(m[1], b""), model, apart=True)
     return found
 
 
-def text_features(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_features(
+    texts: pa.Array, model: np.ndarray, known: dict[bytes, list[bytes]],
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of text number and feature hash: every word and word beginning, as written and restored."""
     data, owners = texts.to_pylist(), [np.arange(len(texts))]
-    restored = [disguised_words(t.lower(), model) for t in data]
+    restored = [disguised_words(t.lower(), model, known) for t in data]
     owners.append(np.repeat(np.arange(len(texts)), [len(r) for r in restored]))
     out = []
     for part, owner in zip((texts, pa.array([w for r in restored for w in r], pa.binary())), owners):
@@ -158,11 +186,12 @@ class ToxicityModel:
     features: np.ndarray  # sorted
     weights: np.ndarray
     intercept: float
+    readings: dict[bytes, list[bytes]] = field(default_factory=dict)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         total = np.full(len(texts), self.intercept)
         if len(self.features):
-            owner, feature = text_features(texts, self.characters)
+            owner, feature = text_features(texts, self.characters, self.readings)
             known = np.zeros(1 << 16, bool)
             known[self.features & 0xFFFF] = True
             maybe = known[feature & 0xFFFF]
@@ -197,9 +226,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     @F.arrow_udf("array<bigint>")
     def features(texts: pa.Array) -> pa.Array:
-        sizes, values = [], []
+        sizes, values, known = [], [], {}
         for part in byte_slices(texts, SCAN_BYTES):
-            size, value = _distinct(*text_features(part, model), len(part))
+            size, value = _distinct(*text_features(part, model, known), len(part))
             sizes.append(size)
             values.append(value)
         ends = np.cumsum(np.concatenate([[0], *sizes]))

@@ -27,6 +27,14 @@ def test_disguises_are_undone():
     assert toxicity.disguised_words(b"zo0t", model) == [b"zoot"]
 
 
+def test_spaced_doubled_and_final_disguises_are_undone():
+    model = plain_model("  you are a loser and an idiot or an ass hello all " * 50)
+    cases = {"you are a l o s e r": b"loser", "a$$": b"ass", "what an a$$ !": b"ass", "iiddiioott": b"idiot", "4ss!": b"ass",
+             "aassss": b"ass", "iidiot": b"idiot", "l0s3r!": b"loser"}
+    for text, word in cases.items():
+        assert word in b" ".join(toxicity.disguised_words(text.encode(), model)).split(), text
+
+
 def test_held_out_accuracy(spark, documents, tmp_path):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghijklm", k=rng.randint(3, 8))) for _ in range(400)]
