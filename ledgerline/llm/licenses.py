@@ -1,11 +1,11 @@
 """Find licence texts and notices in documents.
 
 Templates are cut into words and winnowed into fingerprints, which form an
-inverted index.  A document whose fingerprints match a template's becomes a
-candidate for it, at the place the match points to.  There the template is
-aligned with the document within a band, so that changed, added and missing
-words are tolerated, and the share of template words found in order is its
-coverage.
+inverted index.  The fingerprints that a document shares with a template are
+chained in the order of both, over inserted passages up to the template's
+length.  Between and around them the words are aligned, so that changed, added
+and missing words are tolerated, and the share of template words found in order
+is the template's coverage.
 """
 
 from __future__ import annotations
@@ -23,8 +23,12 @@ from ledgerline.llm.words import Postings, split_words, winnow
 
 GRAM_WORDS = 3
 WINDOW = 2
-# Words by which the document may run ahead of or behind the template.
+# Words by which the document may run ahead of or behind the template before and after the shared fingerprints.
 BAND = 12
+# Template words for each of which a text shares one fingerprint at least; an unchanged text shares one for every two.
+WORDS_PER_PRINT = 16
+# Earlier fingerprints that a chain may go on from.
+LOOK_BACK = 512
 MIN_COVERAGE = 0.8
 SCAN_BYTES = 1 << 20
 LICENSES = "array<struct<license:string,coverage:double,start:int,end:int>>"
@@ -71,6 +75,56 @@ def align(template: np.ndarray, document: np.ndarray, shift: int, band: int = BA
     return matched, first, last
 
 
+def chains(at: np.ndarray, position: np.ndarray, longest_gap: int) -> list[list[int]]:
+    """Runs of matches that ascend in the document and the template, longest first; each match is in one run at most.
+
+    ``at`` ascends.  Of several matches to go on from, the one with the least
+    inserted or missing between counts most.
+    """
+    score, before = np.ones(len(at)), np.full(len(at), -1)
+    for j in range(1, len(at)):
+        low = max(0, j - LOOK_BACK)
+        ahead, further = at[j] - at[low:j], position[j] - position[low:j]
+        change = np.abs(ahead - further)
+        value = np.where((ahead > 0) & (further > 0) & (change <= longest_gap),
+                         score[low:j] - change / (2 * longest_gap), -1)
+        if value[i := len(value) - 1 - int(value[::-1].argmax())] > 0:
+            score[j], before[j] = value[i] + 1, low + i
+    used, found = np.zeros(len(at), bool), []
+    for j in np.argsort(-score, kind="stable").tolist():
+        run = []
+        while j >= 0 and not used[j]:
+            used[j] = True
+            run.append(j)
+            j = int(before[j])
+        if run:
+            found.append(run[::-1])
+    return sorted(found, key=len, reverse=True)
+
+
+def align_chain(template: np.ndarray, document: np.ndarray, at: list[int], position: list[int]) -> tuple[int, int, int]:
+    """Template words found in order along a chain of shared fingerprints, and the first and last document word of them."""
+    first, last = at[0], at[-1] + GRAM_WORDS - 1
+    # Backwards, so that of equal words the nearest count.
+    head = document[max(0, first - position[0] - BAND):first][::-1]
+    matched, _, reach = align(template[:position[0]][::-1], head, 0)
+    first -= reach + 1
+    d, p = at[0], position[0]
+    for next_d, next_p in zip([*at[1:], None], [*position[1:], None]):
+        if next_d is not None and next_d - d == next_p - p <= GRAM_WORDS:
+            matched += next_p - p
+        elif next_d is not None:
+            # The words of the fingerprint may overlap the next one; only what lies before the next one counts here.
+            gap, words = next_p - p, document[d:next_d]
+            if len(words) > 2 * (gap + BAND):
+                words = np.concatenate([words[:gap + BAND], words[-gap - BAND:]])
+            matched += align(template[p:next_p], words, 0, max(gap, len(words)))[0]
+        d, p = (d, p) if next_d is None else (next_d, next_p)
+    tail = document[d + GRAM_WORDS:d + len(template) - p + BAND]
+    more, _, reach = align(template[p + GRAM_WORDS:], tail, 0)
+    return matched + GRAM_WORDS + more, first, last + reach + 1
+
+
 @dataclass
 class TemplateIndex:
     names: list[str]
@@ -91,22 +145,34 @@ class TemplateIndex:
         at, prints = winnow(words, GRAM_WORDS, WINDOW)
         mine, theirs = self.postings.look_up(prints)
         text, template = words.text_of(at[mine]), self.postings.text[theirs]
-        shifts = at[mine] - words.first[text] - self.postings.position[theirs]
-        tried = None
-        for t, k, shift in np.unique(np.stack([text, template, shifts], 1), axis=0).tolist():
-            if tried and tried[:2] == (t, k) and shift - tried[2] <= BAND // 2:
-                continue
-            tried, base = (t, k, shift), words.first[t]
-            matched, first, last = align(self.words[k], hashes[base:words.first[t + 1]], shift)
-            if matched < min_coverage * len(self.words[k]):
-                continue
-            data = texts[t].as_py()
+        places, positions = at[mine] - words.first[text], self.postings.position[theirs]
+        order = np.lexsort((positions, places, template, text))
+        groups = np.flatnonzero(np.diff(text[order] * len(self.names) + template[order], prepend=-1))
+        ends = np.append(groups[1:], len(order))
+        enough = (ends - groups) * WORDS_PER_PRINT >= np.array([len(w) for w in self.words])[template[order[groups]]]
+        spans: dict[tuple[int, int, int], tuple[int, float, int]] = {}
+        for low, high in zip(groups[enough].tolist(), ends[enough].tolist()):
+            rows = order[low:high]
+            t, k = int(text[rows[0]]), int(template[rows[0]])
+            size, document, taken = len(self.words[k]), hashes[words.first[t]:words.first[t + 1]], []
+            for run in chains(places[rows], positions[rows], max(BAND, size)):
+                if len(run) * WORDS_PER_PRINT < size:
+                    break
+                chosen = rows[run]
+                if any(a <= places[chosen[0]] <= b for a, b in taken):
+                    continue
+                matched, first, last = align_chain(
+                    self.words[k], document, places[chosen].tolist(), positions[chosen].tolist())
+                if matched >= min_coverage * size and not any(a <= last and first <= b for a, b in taken):
+                    taken.append((first, last))
+                    # Of templates that match the very same words, the one that explains most of them counts.
+                    spans[t, first, last] = max(spans.get((t, first, last), (0, 0.0, 0)), (matched, matched / size, -k))
+        for (t, first, last), (_, coverage, k) in spans.items():
+            data, base = texts[t].as_py(), words.first[t]
             start, end = (int(x - words.offsets[t]) for x in (words.starts[base + first], words.ends[base + last]))
             characters = len(data[:start].decode("utf-8", "replace"))
-            found = {"license": self.names[k], "coverage": matched / len(self.words[k]), "start": characters,
-                     "end": characters + len(data[start:end].decode("utf-8", "replace"))}
-            if found not in out[t]:
-                out[t].append(found)
+            out[t].append({"license": self.names[-k], "coverage": coverage, "start": characters,
+                           "end": characters + len(data[start:end].decode("utf-8", "replace"))})
         return [sorted(found, key=lambda m: (m["start"], m["license"])) for found in out]
 
 

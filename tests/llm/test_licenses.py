@@ -45,3 +45,19 @@ def test_changed_texts_are_found_with_their_spans(documents):
     assert [len(out[i].licenses) for i in (3, 4, 5, 6)] == [0] * 4
     assert {m.license for m in out[7].licenses} == {"CC-BY-NC-4.0-notice"}
     assert licenses.find_licenses(documents([]), templates).count() == 0
+
+
+def test_long_insertions_do_not_end_a_match(documents):
+    templates = licenses.read_templates()
+    two = {"BSD-2-Clause": templates["BSD-2-Clause"]}
+    frame = documents([(1, templates["BSD-3-Clause"])])
+    assert [(m.license, m.coverage) for m in licenses.find_licenses(frame, two).first().licenses] == [("BSD-2-Clause", 1.0)]
+    assert [m.license for m in licenses.find_licenses(frame, templates).first().licenses] == ["BSD-3-Clause"]
+
+
+def test_every_template_finds_itself(documents):
+    templates = licenses.read_templates()
+    assert {"BSD-3-Clause", "MPL-2.0", "LGPL-3.0", "AGPL-3.0-header", "CC0-1.0", "Unlicense"} <= {*templates}
+    names = list(templates)
+    for r in licenses.find_licenses(documents(list(enumerate(templates.values()))), templates).collect():
+        assert (names[r.doc_id], 1.0) in [(m.license, m.coverage) for m in r.licenses]
