@@ -47,6 +47,13 @@ def test_changed_texts_are_found_with_their_spans(documents):
     assert licenses.find_licenses(documents([]), templates).count() == 0
 
 
+def test_repeated_notices_are_counted(documents):
+    notice = "Licensed under CC BY-NC 4.0."
+    rows = [(n, " ".join([notice] * n)) for n in (1, 2, 3, 40)]
+    for r in licenses.find_licenses(documents(rows), licenses.read_templates()).collect():
+        assert [r.text[m.start:m.end] for m in r.licenses] == [notice[:-1]] * r.doc_id
+
+
 def test_long_insertions_do_not_end_a_match(documents):
     templates = licenses.read_templates()
     two = {"BSD-2-Clause": templates["BSD-2-Clause"]}
