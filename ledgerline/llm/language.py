@@ -27,19 +27,24 @@ UNKNOWN = "und"
 # Labelled documents per language, and characters read from each, that an automaton learns from.
 SAMPLE_DOCUMENTS = 48
 SAMPLE_CHARACTERS = 320
+# Stretches that those characters come from, spread evenly over the whole document.
+STRETCHES = 5
 WINDOW = 128
 SLICE_BYTES = 2 << 20
 # Codes of a gap, a letter that no labelled text has, and filling behind a text; letters come between.
+# The most frequent letters have codes below DIGITS; every other letter is written as four codes from DIGITS on.
+DIGITS = 46
 GAP, OTHER, FILL, CODES = 0, 62, 63, 64
 PREDICTION = "struct<lang:string,score:double>"
 
 
 def alphabet(texts: list[str]) -> np.ndarray:
-    """A code for every code point: the most frequent letters of the texts get codes of their own."""
-    codes = np.full(0x110000, GAP, np.uint8)
+    """A code for every code point: numbers from ``CODES`` on stand for letters written as four codes."""
+    codes = np.full(0x110000, GAP, np.int32)
     codes[[i for i in range(0x110000) if chr(i).isalpha()]] = OTHER
     letters, counts = np.unique(np.array([c for t in texts for c in t.lower() if c.isalpha()]), return_counts=True)
-    for code, letter in enumerate(letters[np.argsort(-counts, kind="stable")][:OTHER - 1], 1):
+    for code, letter in enumerate(letters[np.argsort(-counts, kind="stable")][:1 << 16], 1):
+        code += (CODES - DIGITS) * (code >= DIGITS)
         for form in {letter, letter.upper()}:
             if len(form) == 1:
                 codes[ord(form)] = code
@@ -55,7 +60,15 @@ def encode(texts: list[str], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     kept[1:] |= coded[:-1] != GAP
     kept[(ends[:-1])[ends[:-1] < len(coded)]] |= True
     total = np.r_[0, np.cumsum(kept)]
-    return coded[kept], np.diff(total[np.r_[0, ends]])
+    coded, ends = coded[kept], total[np.r_[0, ends]]
+    rare = coded >= CODES
+    if rare.any():
+        sizes = np.where(rare, 4, 1)
+        digits = DIGITS + ((coded[rare] - CODES)[:, None] >> np.array([12, 8, 4, 0]) & 15)
+        coded = np.repeat(coded, sizes)
+        coded[np.repeat(rare, sizes)] = digits.ravel()
+        ends = np.r_[0, np.cumsum(sizes)][ends]
+    return coded.astype(np.uint8), np.diff(ends)
 
 
 def substring_automaton(text: list[int]) -> np.ndarray:
@@ -145,8 +158,12 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
     """Learns from excerpts of a fixed number of labelled documents per language, outside the held-out fold."""
     sample = labelled_sample(documents.where(fold("doc_id", FOLDS) != 0), "lang", SAMPLE_DOCUMENTS)
     texts: dict[str, list[str]] = {}
+    size, length = SAMPLE_CHARACTERS // STRETCHES, F.length("text")
+    spread = F.concat_ws(" ", *[F.substring(
+        F.col("text"), (F.lit(1) + F.floor((length - size) * i / (STRETCHES - 1))).cast("int"), F.lit(size))
+        for i in range(STRETCHES)])
     excerpts = documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "lang")), "doc_id").select(
-        "doc_id", "lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        "doc_id", "lang", F.when(length <= SAMPLE_CHARACTERS, F.col("text")).when(length > 0, spread).alias("text"))
     for row in sorted(excerpts.where("text is not null").collect()):
         texts.setdefault(row.lang, []).append(row.text)
     return LanguageModel.fit(texts)

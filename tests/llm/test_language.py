@@ -49,3 +49,18 @@ def test_no_labels_and_empty_tables(documents):
     model = language.fit_languages(frame)
     assert language.identify_languages(frame, model).first().predicted.lang == "und"
     assert language.identify_languages(documents([]), language.fit_languages(documents([]))).count() == 0
+
+
+def test_shared_headers_and_large_alphabets(documents):
+    rng = random.Random(2)
+    letters = {"zh": [chr(0x4E00 + i) for i in range(300)], "ko": [chr(0xAC00 + i) for i in range(300)]}
+    header = "the same english header stands first in all documents " * 7
+
+    def text(lang):
+        return "".join(rng.choices(letters[lang], k=800))
+
+    labelled = [(i, header + text(lang), lang) for i in range(60) for lang in [("zh", "ko")[i % 2]]]
+    model = language.fit_languages(documents(labelled))
+    rows = [(i, text(("zh", "ko")[i % 2])) for i in range(20)]
+    found = language.identify_languages(documents(rows), model).collect()
+    assert all(r.predicted.lang == ("zh", "ko")[r.doc_id % 2] and r.predicted.score > 0.1 for r in found)
