@@ -22,10 +22,19 @@ from ledgerline.llm.tables import corpus_table
 from ledgerline.sources.store import shared_dir
 
 
+# Documents go for a shared passage of this many words; a shorter benchmark item may occur by chance.
+PASSAGE_WORDS = 10
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """The texts, with each whole row in the column ``document``, where no added column can replace a part of it."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
 def identified_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that labelled documents have; texts without letters go."""
-    known = identify_languages(docs, fit_languages(docs)).where(F.col("predicted.lang") != UNKNOWN)
-    return known.select(docs.columns)
+    known = identify_languages(_packed(docs), fit_languages(docs)).where(F.col("predicted.lang") != UNKNOWN)
+    return known.select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,26 +43,27 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows are told apart by id and text, so NULL and repeated ids are safe, and
     a row that repeats whole stays once.
     """
-    row = F.xxhash64("doc_id", "text")
-    named_first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row.alias("row"))
+    named_first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.select(named_first.alias("name"), F.struct("*").alias("document"))
     groups = near_duplicates(docs.select(named_first.alias("doc_id"), "text"))
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.row").alias("_row")).distinct()
-    first = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").withColumn("_n", first).where(
-        F.col("_n") == 1).select(docs.columns)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("name")).distinct()
+    first = F.row_number().over(Window.partitionBy("name").orderBy("name"))
+    return rows.join(kept, "name", "left_semi").withColumn("copy", first).where(F.col("copy") == 1).select("document.*")
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
-    hits = benchmark_hits(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return hits.where(F.size("benchmark_hits.spans") == 0).select(docs.columns)
+    """Documents without a passage of ``PASSAGE_WORDS`` words or more of a benchmark item."""
+    hits = benchmark_hits(_packed(docs), corpus_table(spark, sf_dir, "benchmark"))
+    long = F.exists("benchmark_hits.spans", lambda s: s["end"] - s["start"] >= PASSAGE_WORDS)
+    return hits.where(~long).select("document.*")
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked and their lengths brought up to date."""
-    masked = find_secrets(docs).withColumn("text", mask_secrets("text", "secrets"))
-    return masked.withColumn("n_chars", F.when(
-        F.size("secrets") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))).select(docs.columns)
+    found = find_secrets(_packed(docs)).withColumn("masked", mask_secrets("text", "secrets"))
+    length = F.when(F.size("secrets") > 0, F.length("masked").cast("bigint")).otherwise(F.col("document.n_chars"))
+    changed = {"text": F.col("masked"), "n_chars": length}
+    return found.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import corpus_table
+from ledgerline.llm.tables import broadcast_if_small, corpus_table
 from ledgerline.sources.store import cut_lineage
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -91,29 +91,32 @@ def mix_sources(
     weights: tuple[float, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
     seed: int = 0,
+    quality: Column | None = None,
 ) -> DataFrame:
     """Adds ``size``, ``source_size``, ``target`` and ``taken`` to documents.
 
     ``taken`` is the number of words the mix takes of a document, repeats
     counted: a whole number of epochs, plus the document's words if it is drawn.
     The one document that crosses a source's budget gives only the words that
-    fit.  NULL and blank texts have size 0 and are taken 0 times; a NULL source
+    fit.  ``quality`` is a weight above 0 for drawing a document, such as a
+    quality score; the share of symbols decides if it is not given.  NULL and blank texts have size 0 and are taken 0 times; a NULL source
     is a source of its own.  Identical rows share one key and are taken alike.
     Columns with the names of added ones are replaced; all others stay.
     """
     added = ["size", "source_size", "target", "taken"]
     kept = [c for c in documents.columns if c not in added]
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    measured = documents.select(*kept, word_count("text").alias("size"), source_key("source").alias("of_source"),
-                                (-F.log(uniform) / text_quality("text")).alias("key"))
+    weight = F.greatest(F.coalesce(quality, F.lit(0.0)), F.lit(1e-6)) if quality is not None else text_quality("text")
+    measured = documents.select(F.struct(*kept).alias("document"), word_count("text").alias("size"),
+                                source_key("source").alias("of_source"), (-F.log(uniform) / weight).alias("key"))
     rows = cut_lineage(measured.select("of_source", "size", "key"))
     sizes = rows.groupBy("of_source").agg(F.sum("size").alias("source_size"))
     ends = cut_lineage(_boundaries(
         rows, source_targets(sizes, weights, max_repeats), 1 + rows.count() // RANGE_ROWS))
     drawn = F.when(F.col("key") < F.col("end_key"), F.col("size")).when(
         F.col("key") == F.col("end_key"), F.round(F.col("size") * F.col("end_share")).cast("bigint")).otherwise(0)
-    return measured.join(ends, "of_source").withColumn(
-        "taken", F.col("epochs") * F.col("size") + drawn).select(*kept, *added)
+    return measured.join(broadcast_if_small(ends), "of_source").withColumn(
+        "taken", F.col("epochs") * F.col("size") + drawn).select("document.*", *added)
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -36,3 +38,23 @@ def test_each_stage_takes_effect(spark, documents, tmp_path):
     assert ids[3] == ids[2] and not any(secret in r.text for r in kept[3])
     assert all(r.n_chars == len(r.text) for r in kept[3])
     assert {*ids[4]} <= {*ids[3]} and all(0 < r.taken <= 3 * r["size"] for r in kept[4])
+
+
+def test_columns_of_any_name_stay(spark, documents, tmp_path):
+    names = ["key", "_row", "_n", "name", "copy", "document", "masked", "predicted", "secrets", "benchmark_hits"]
+    rows = [(i, f"{'red green blue' if i % 2 else 'rot grün blau'} {i * 'x'} password=0123abcd4567", "ed"[i % 2] + "en")
+            for i in range(1, 20)]
+    extra = {n: F.concat(F.lit(n), F.col("doc_id")) for n in names}
+    documents(rows).withColumns(extra).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "red")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+    kept = docs.collect()
+    assert kept and all(r[n] == f"{n}{r.doc_id}" for r in kept for n in names)
+
+
+def test_empty_tables(spark, documents, tmp_path):
+    documents([]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

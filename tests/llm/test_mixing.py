@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm.mixing import mix_sources
 
@@ -52,3 +53,15 @@ def test_empty_table_and_clashing_columns(documents):
     assert mix_sources(documents([])).count() == 0
     row = mix_sources(documents([(1, "a b")]).selectExpr("*", "'x' as taken", "1 as mine")).first()
     assert (row.taken, row.mine) == (2, 1)
+    names = ["key", "of_source", "epochs", "end_key", "end_share", "document"]
+    row = mix_sources(documents([(1, "a b")]).selectExpr("*", *[f"'{n}' as {n}" for n in names])).first()
+    assert row.taken == 2 and [row[n] for n in names] == names
+
+
+def test_better_documents_are_drawn_first(documents):
+    rows = [(i, "word " * 10, "en", "ab"[i % 2]) for i in range(2000)]
+    good = F.when(F.col("doc_id") % 4 < 2, 0.9).otherwise(0.1)
+    taken = defaultdict(int)
+    for r in mix_sources(documents(rows), quality=good).collect():
+        taken[r.source, r.doc_id % 4 < 2] += r.taken
+    assert taken["b", True] > 3 * taken["b", False]
