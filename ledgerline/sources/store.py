@@ -21,7 +21,7 @@ from ledgerline.sources.versions import VersionedTables
 STORE_DIR_CONF = "spark.ledgerline.storeDir"
 
 # Layout version of stored tables; a new layout never reads tables of an older one.
-STORE_LAYOUT = "layout-3"
+STORE_LAYOUT = "layout-4"
 
 
 def shared_dir(spark: SparkSession) -> str:

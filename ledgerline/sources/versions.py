@@ -1,127 +1,126 @@
-"""Versioned tables with an atomic commit marker, for builds and restartable refreshes.
-
-Every write goes to a folder of its own, ``<root>/<table>/<version>-<id>``.  A
-commit then publishes ``<root>/_commits/<n>.json``, which names the folders that
-make up each table.  Readers follow the highest commit, so a stop at any moment
-leaves the previous tables in force, earlier results stay readable, and a rerun
-starts afresh.
-
-A table may be kept in buckets.  A version then rewrites only the buckets it
-touches and takes over the folders of all others.
-
-Storage is accessed through the Hadoop FileSystem API of the session, so the
-same code works on a local disk, HDFS or an object store.
+"""Stored tables that change together, one committed run at a time.
+
+Spark writes them as Parquet partitioned by run and bucket.  A run adds the
+buckets it touches beside the earlier ones and changes no file that is there
+already.  Its last step is one line in ``_commits``.  Readers take each bucket
+from the newest committed run that wrote it, so a stop at any moment leaves the
+previous tables in force, earlier results stay readable, and a rerun starts
+afresh.  One run at a time may write; if two do, only one of them comes into force.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
-
-WHOLE = "whole"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from pyspark.sql import functions as F
 
-
-def _names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+COMMIT = "run string, after string, meta string"
+_FOLDER = re.compile(r"^(.*/_run=([^/]+)/_bucket=(-?\d+))/[^/]*$")
 
 
 @dataclass(frozen=True)
 class VersionedTables:
-    """A set of tables that change together, one committed version at a time."""
+    """A folder of tables with one history of commits."""
 
     spark: SparkSession
     root: str
 
-    def _commits_dir(self) -> str:
-        return f"{self.root}/_commits"
-
     def latest(self) -> Version:
-        """The last committed version (number 0, without tables, before the first)."""
-        numbers = [int(name[:-5]) for name in _names(self.spark, self._commits_dir())
-                   if name.endswith(".json") and name[:-5].isdigit()]
-        return self._version(max(numbers)) if numbers else Version(self, 0, {}, {})
-
-    def _version(self, number: int) -> Version:
-        fs, p = _fs(self.spark, f"{self._commits_dir()}/{number}.json")
-        stream = fs.open(p)
+        """The last committed version; before the first commit it has number 0 and no tables."""
         try:
-            java = self.spark.sparkContext._jvm.java.io
-            commit = json.loads(java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine())
-        finally:
-            stream.close()
-        return Version(self, number, commit["meta"], commit["tables"])
+            commits = {c.run: c for c in self.spark.read.schema(COMMIT).json(f"{self.root}/_commits").collect()}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            commits = {}
+        runs, run = [], max(commits, default=None)
+        meta = json.loads(commits[run].meta) if run else {}
+        while run:
+            runs.append(run)
+            run = commits[run].after
+        return Version(self, tuple(runs), meta)
 
     def publish(self, version: Version) -> None:
         """Make ``version`` the latest: written last, after every table of the version."""
-        jvm = self.spark.sparkContext._jvm
-        fs, tmp = _fs(self.spark, f"{self._commits_dir()}/.{version.number}-{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, False)
-        try:
-            out.write(bytearray(json.dumps({"meta": version.meta, "tables": version.tables}).encode("utf-8")))
-        finally:
-            out.close()
-        final = jvm.org.apache.hadoop.fs.Path(f"{self._commits_dir()}/{version.number}.json")
-        if fs.exists(final) or not fs.rename(tmp, final):
-            raise RuntimeError(f"could not publish version {version.number} under {self.root}")
+        run, *earlier = version.runs
+        self.spark.range(1).select(
+            F.lit(run).alias("run"), F.lit(earlier[0] if earlier else None).cast("string").alias("after"),
+            F.lit(json.dumps(version.meta)).alias("meta")).write.mode("append").json(f"{self.root}/_commits")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One version: its metadata, and per table the schema and the folder of each bucket."""
+    """The tables as of one run: ``runs`` names it and the committed ones before it, newest first."""
 
     store: VersionedTables
-    number: int
+    runs: tuple[str, ...]
     meta: dict
-    tables: dict
+    written: set[str] = field(default_factory=set)
+
+    @property
+    def number(self) -> int:
+        return len(self.runs)
 
     def next(self) -> Version:
         """A new version that starts with this one's tables; ``commit`` publishes it."""
-        return Version(self.store, self.number + 1, dict(self.meta), dict(self.tables))
-
-    def has(self, table: str) -> bool:
-        return table in self.tables
+        return Version(self.store, (f"r{self.number + 1:08d}-{uuid.uuid4().hex[:12]}", *self.runs), dict(self.meta))
+
+    @property
+    def is_first(self) -> bool:
+        """No version was committed before this one, so it has to write every table."""
+        return self.number == 1
+
+    def _folders(self, rows: DataFrame) -> tuple[dict[int, tuple[str, str]], set[str]]:
+        """The run and folder that hold each bucket of this version, and all other folders of the table."""
+        found = {m.groups() for m in map(_FOLDER.match, rows.inputFiles()) if m}
+        newest: dict[int, tuple[str, str]] = {}
+        for folder, run, bucket in found:
+            if run in self.runs:
+                newest[int(bucket)] = max(newest.get(int(bucket), ("", "")), (run, folder))
+        return newest, {folder for folder, _, _ in found} - {folder for _, folder in newest.values()}
 
     def read(self, table: str, buckets: list[int] | None = None) -> DataFrame:
         """The table, or only its rows in ``buckets``."""
-        entry, spark = self.tables[table], self.store.spark
-        wanted = None if buckets is None else {str(b) for b in buckets}
-        paths = [f"{self.store.root}/{table}/{folder}" for bucket, folder in entry["folders"].items()
-                 if wanted is None or bucket in wanted]
-        schema = T.StructType.fromJson(entry["schema"])
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        rows = self.store.spark.read.parquet(f"{self.store.root}/{table}")
+        wanted: dict[str, list[int]] = {}
+        for bucket, (run, _) in self._folders(rows)[0].items():
+            if buckets is None or bucket in buckets:
+                wanted.setdefault(run, []).append(bucket)
+        chosen = reduce(Column.__or__, [(F.col("_run") == run) & F.col("_bucket").isin(which)
+                                        for run, which in wanted.items()], F.lit(False))
+        return rows.where(chosen & F.col("_filled")).drop("_filled", "_run", "_bucket")
+
+    def unused_folders(self, table: str) -> list[str]:
+        """Folders that hold nothing of this version: replaced buckets and leftovers of stopped runs.
+
+        Once no reader needs an earlier version any more, they can be removed.
+        """
+        return sorted(self._folders(self.store.spark.read.parquet(f"{self.store.root}/{table}"))[1])
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace the whole table and return it."""
-        folder = self._folder()
-        df.write.parquet(f"{self.store.root}/{table}/{folder}")
-        self.tables[table] = {"schema": df.schema.jsonValue(), "folders": {WHOLE: folder}}
+        """Replace the whole table, kept as one bucket, and return it."""
+        df.withColumn("_filled", F.lit(True)).write.parquet(f"{self.store.root}/{table}/_run={self.runs[0]}/_bucket=0")
+        self.written.add(table)
         return self.read(table)
 
     def write_buckets(self, df: DataFrame, table: str, bucket: Column, touched: list[int]) -> None:
-        """Replace the ``touched`` buckets by ``df``, whose rows all belong to them."""
-        folder = self._folder()
-        path = f"{self.store.root}/{table}/{folder}"
-        df.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(path)
-        folders = dict(self.tables[table]["folders"]) if self.has(table) else {}
-        for number in touched:
-            folders.pop(str(number), None)
-        folders |= {name.split("=")[1]: f"{folder}/{name}" for name in _names(self.store.spark, path)
-                    if name.startswith("_bucket=")}
-        self.tables[table] = {"schema": df.schema.jsonValue(), "folders": folders}
-
-    def _folder(self) -> str:
-        return f"{self.number}-{uuid.uuid4().hex[:12]}"
+        """Replace the ``touched`` buckets by ``df``, whose rows all belong to them.
+
+        Each gets one unfilled row as well, so a bucket that lost all its rows replaces the earlier one too.
+        """
+        if not touched and not self.is_first:
+            return
+        marks = self.store.spark.range(1).select(
+            F.explode(F.lit(touched or [0])).alias("_bucket"), F.lit(False).alias("_filled"))
+        df.withColumns({"_bucket": bucket, "_filled": F.lit(True)}).unionByName(marks, allowMissingColumns=True) \
+            .repartition("_bucket").write.partitionBy("_bucket").parquet(f"{self.store.root}/{table}/_run={self.runs[0]}")
+        self.written.add(table)
 
     def commit(self, **meta) -> None:
         self.meta.update(meta)

@@ -66,26 +66,29 @@ def outside(df: DataFrame, scopes: DataFrame, columns: dict[str, str] = EVENT_SC
     return df.join(renamed, cond, "left_anti")
 
 
-def receive_events(version: Version, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add the selected events among ``new_rows`` to the stored ones.
+def receive_events(version: Version, new_rows: DataFrame) -> DataFrame:
+    """Add the selected events among ``new_rows`` to the stored ones and return the scopes they touch.
 
-    Returns the distinct scopes they touch and the complete histories of those
-    scopes.  Events received before are not stored twice.
+    Events received before are not stored twice.
     """
     selected = new_rows.where(is_selected_event())
     scopes = cut_lineage(selected.select(*SCOPE).distinct())
     buckets = distinct_buckets(scopes, scope_bucket(version))
-    first = not version.has("events")
-    rows = selected if first else version.read("events", buckets).unionByName(selected)
+    rows = selected if version.is_first else version.read("events", buckets).unionByName(selected)
     version.write_buckets(rows.repartition(*SCOPE).distinct(), "events", scope_bucket(version), buckets)
-    history = version.read("events", buckets)
-    return scopes, history if first else within(history, scopes)
+    return scopes
+
+
+def history_of(version: Version, scopes: DataFrame) -> DataFrame:
+    """The complete stored histories of ``scopes``."""
+    events = version.read("events", distinct_buckets(scopes, scope_bucket(version)))
+    return events if version.is_first else within(events, scopes)
 
 
 def replace_scopes(version: Version, table: str, recomputed: DataFrame, scopes: DataFrame,
                    columns: dict[str, str] = EVENT_SCOPE) -> None:
     """Replace the rows of ``scopes`` in a stored table by ``recomputed``."""
     buckets = distinct_buckets(scopes, scope_bucket(version))
-    if version.has(table):
+    if not version.is_first:
         recomputed = outside(version.read(table, buckets), scopes, columns).unionByName(recomputed)
     version.write_buckets(recomputed, table, scope_bucket(version, columns), buckets)

@@ -28,6 +28,7 @@ from ledgerline.streaming.scopes import (
     INTERVAL_SCOPE,
     bucket_of,
     distinct_buckets,
+    history_of,
     receive_events,
     replace_scopes,
     scope_bucket,
@@ -62,8 +63,8 @@ class ScopeStream:
         if last.meta.get("epoch", -1) >= epoch_id:
             return
         version = last.next()
-        scopes, history = receive_events(version, batch)
-        self.update(version, history, scopes)
+        scopes = receive_events(version, batch)
+        self.update(version, history_of(version, scopes), scopes)
         version.commit(epoch=epoch_id)
 
     def run(self, stream: DataFrame) -> Version:
@@ -84,7 +85,7 @@ def label_intervals_stream(spark: SparkSession, source_dir: str, store: TableSto
 
     latest = ScopeStream(spark, f"{store.root}/streams/label_intervals", update).run(
         change_log_stream(spark, source_dir))
-    if latest.has("intervals"):
+    if latest.number:
         return latest.read("intervals")
     return label_intervals(Sources(spark, source_dir).change_log().limit(0))
 
@@ -106,19 +107,19 @@ def open_labels_stream(spark: SparkSession, source_dir: str, store: TableStore |
     def update(version: Version, history: DataFrame, scopes: DataFrame) -> None:
         recomputed = cut_lineage(label_intervals(history))
         delta = open_counts(recomputed, 1)
-        if version.has("intervals"):
+        if not version.is_first:
             old = version.read("intervals", distinct_buckets(scopes, scope_bucket(version)))
             delta = delta.unionByName(open_counts(within(old, scopes, INTERVAL_SCOPE), -1))
         replace_scopes(version, "intervals", recomputed, scopes, INTERVAL_SCOPE)
         delta = cut_lineage(delta)
         buckets = distinct_buckets(delta, bucket_of(version, *key))
-        if version.has("open_counts"):
+        if not version.is_first:
             delta = version.read("open_counts", buckets).unionByName(delta)
         counts = delta.groupBy(*key).agg(F.sum("open_count").alias("open_count")).where(F.col("open_count") != 0)
         version.write_buckets(counts, "open_counts", bucket_of(version, *key), buckets)
 
     latest = ScopeStream(spark, f"{store.root}/streams/open_labels", update).run(change_log_stream(spark, source_dir))
-    counts = latest.read("open_counts") if latest.has("open_counts") else spark.createDataFrame(
+    counts = latest.read("open_counts") if latest.number else spark.createDataFrame(
         [], "label string, entity_id string, entity_type string, open_count bigint")
     return counts.groupBy("label").agg(
         F.sum("open_count").cast("bigint").alias("open_interval_count"),
@@ -135,13 +136,13 @@ def strict_history_stream_upsert(spark: SparkSession, source_dir: str,
     store = store or TableStore.for_source(spark, source_dir)
     src = Sources(spark, source_dir)
 
-    def history_of(events: DataFrame) -> DataFrame:
+    def strict_rows_of(events: DataFrame) -> DataFrame:
         rows = cut_lineage(reconstruct(strict_events(events)))
         return history_from_model(StrictModel(events=None, rows=rows), src.label_registry(), src.label_case_links())
 
     def update(version: Version, history: DataFrame, scopes: DataFrame) -> None:
-        replace_scopes(version, "strict_history", history_of(history), scopes)
+        replace_scopes(version, "strict_history", strict_rows_of(history), scopes)
 
     latest = ScopeStream(spark, f"{store.root}/streams/strict_history", update).run(
         change_log_stream(spark, source_dir))
-    return latest.read("strict_history") if latest.has("strict_history") else history_of(src.change_log().limit(0))
+    return latest.read("strict_history") if latest.number else strict_rows_of(src.change_log().limit(0))
