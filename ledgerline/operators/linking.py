@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import calendar_days, canonical_integer, lenient_integer
+from ledgerline.operators.ranges import running_in_ranges
 
 TRANSFER_PATH = "TRANSFER_REQUEST_ID_TO_REPORT_ACTION_STEP"
 CARD_PATH = "CARD_PLASTIC_TRANSACTION_ID_TO_REPORT_ACTION_STEP"
@@ -173,17 +174,19 @@ def rank_case_links(linked: DataFrame) -> DataFrame:
     """Dense rank of cases per ``label_uid`` by (link time, case id); rank 1 is first.
 
     The rank is computed over the distinct ``(label_uid, link time, case)``
-    keys and joined back: NULL ``label_uid`` rows form one group, and ranking
-    the narrow key set keeps that group (and busy intervals) small instead of
-    sorting every movement row of it in one task.
+    keys and joined back, so busy intervals never sort every movement row in one
+    task.  All rows without a ``label_uid`` form one group, which can be very
+    large, so its keys are ranked in ranges by many tasks.
     """
     keys = linked.select("label_uid", "case_link_timestamp", "case_id_inv").distinct()
-    w = Window.partitionBy("label_uid").orderBy(
-        F.col("case_link_timestamp").asc_nulls_last(), F.col("case_id_inv").asc_nulls_last())
-    ranked = keys.withColumn("investigation_case_link_rank", F.dense_rank().over(w)) \
-        .withColumnRenamed("label_uid", "_uid") \
-        .withColumnRenamed("case_link_timestamp", "_link") \
-        .withColumnRenamed("case_id_inv", "_case")
+    order = [F.col("case_link_timestamp").asc_nulls_last(), F.col("case_id_inv").asc_nulls_last()]
+    rank = "investigation_case_link_rank"
+    named = keys.where(F.col("label_uid").isNotNull()).withColumn(
+        rank, F.row_number().over(Window.partitionBy("label_uid").orderBy(*order)).cast("bigint"))
+    unnamed = running_in_ranges(keys.where(F.col("label_uid").isNull()), ["label_uid"], order, {rank: F.lit(1)})
+    ranked = named.unionByName(unnamed).select(
+        F.col("label_uid").alias("_uid"), F.col("case_link_timestamp").alias("_link"), F.col("case_id_inv").alias("_case"),
+        F.col(rank).cast("int").alias(rank))
     cond = (
         F.col("label_uid").eqNullSafe(F.col("_uid"))
         & (F.col("case_link_timestamp") == F.col("_link"))

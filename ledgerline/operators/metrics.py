@@ -89,12 +89,15 @@ def movement_comparison(metric: DataFrame, fact: DataFrame, start: str = MATURE_
 
 
 def bucket_totals(comparison: DataFrame) -> DataFrame:
-    """Per bucket that has rows, plus a TOTAL row that is present even over no rows; one pass over the join."""
+    """Per bucket that has rows, plus a TOTAL row that is present even over no rows; one pass over the join.
+
+    A movement that one side lacks counts 0 there.  Over no movements at all the values are NULL.
+    """
     def sums(bucket: str) -> Column:
         inside = F.lit(True) if bucket == TOTAL else F.col("comparison_bucket") == bucket
 
         def value(column: str) -> Column:
-            return F.coalesce(F.sum(F.when(inside, F.col(column))), F.lit(0)).cast("decimal(38,2)").alias(column)
+            return F.sum(F.when(inside, F.coalesce(column, F.lit(0)))).cast("decimal(38,2)").alias(column)
 
         return F.struct(F.lit(bucket).alias("comparison_bucket"), F.count_if(inside).alias("money_movement_count"),
                         value("current_value_gbp"), value("proposed_value_gbp"))

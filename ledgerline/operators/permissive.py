@@ -40,16 +40,19 @@ INTERVAL_COLUMNS = (
 )
 
 
-def mark_starts_and_ends(annotated: DataFrame) -> DataFrame:
-    """Flag start and end events and number them per (scope, label)."""
+def start_and_end_roles(annotated: DataFrame) -> DataFrame:
+    """Flag the events that start a label value and those that end one, with the label they end."""
     et = F.col("event_type")
     changed = changed_from("label", "previous_label")
     is_start = (et == INSERT) | ((et == UPDATE) & changed)
     is_end = (et == DELETE) | ((et == UPDATE) & F.col("previous_label").isNotNull() & changed)
     ended_label = F.when(et == UPDATE, F.col("previous_label")).otherwise(F.col("label"))
-    flagged = annotated.select("*", is_start.alias("is_start"), is_end.alias("is_end"),
-                               ended_label.alias("ended_label"))
-    return flagged.select(
+    return annotated.select("*", is_start.alias("is_start"), is_end.alias("is_end"), ended_label.alias("ended_label"))
+
+
+def mark_starts_and_ends(annotated: DataFrame) -> DataFrame:
+    """Flag start and end events and number them per (scope, label)."""
+    return start_and_end_roles(annotated).select(
         "*",
         F.sum(F.col("is_start").cast("bigint")).over(running("label")).alias("start_seq"),
     ).select(
@@ -116,5 +119,9 @@ def intervals_from_pairs(paired: DataFrame) -> DataFrame:
 
 def label_intervals(log: DataFrame) -> DataFrame:
     """Change log -> permissive intervals (one row per start event)."""
-    annotated = annotate_events(select_events(log))
-    return intervals_from_pairs(pair_occurrences(mark_starts_and_ends(annotated)))
+    return intervals_of_events(select_events(log))
+
+
+def intervals_of_events(events: DataFrame) -> DataFrame:
+    """Permissive intervals of selected events."""
+    return intervals_from_pairs(pair_occurrences(mark_starts_and_ends(annotate_events(events))))

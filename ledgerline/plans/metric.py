@@ -20,6 +20,7 @@ from ledgerline.operators.linking import (
     rank_case_links,
     resolve_entities,
 )
+from ledgerline.operators.long_histories import label_intervals_of_any_length
 from ledgerline.operators.metrics import action_fact, compare_metric, movement_comparison
 from ledgerline.operators.permissive import INTERVAL_COLUMNS, label_intervals
 from ledgerline.operators.quality import assert_unique
@@ -92,7 +93,8 @@ def label_intervals_build(spark: SparkSession, source_dir: str,
                           store: TableStore | None = None) -> DataFrame:
     """Build the permissive intervals table and replace the stored one."""
     store = store or TableStore.for_source(spark, source_dir)
-    return store.replace(intervals_of(Sources(spark, source_dir)), INTERVALS_TABLE)
+    return store.replace(label_intervals_of_any_length(Sources(spark, source_dir).change_log(CHANGE_LOG_COLUMNS)),
+                         INTERVALS_TABLE)
 
 
 def investigation_base_build(spark: SparkSession, source_dir: str,
@@ -120,7 +122,7 @@ def sar_metric_build(spark: SparkSession, source_dir: str,
     """
     store = store or TableStore.for_source(spark, source_dir)
     src = Sources(spark, source_dir)
-    intervals = store.replace(intervals_of(src), INTERVALS_TABLE)
+    intervals = store.replace(label_intervals_of_any_length(src.change_log(CHANGE_LOG_COLUMNS)), INTERVALS_TABLE)
     base = store.replace(investigation_base(src, intervals), BASE_TABLE)
     fact = store.replace(action_fact(base), FACT_TABLE)
     assert_unique(fact, ["money_movement_id"], FACT_TABLE)
