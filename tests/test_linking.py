@@ -53,7 +53,7 @@ def test_reconciliation_totals(spark):
     rows = {r[0]: tuple(r)[1:] for r in metrics.bucket_totals(metrics.reconcile(current, proposed)).collect()}
     assert rows == {"BOTH": (1, 10, 12), "CURRENT_ONLY": (2, 5, 0), "PROPOSED_ONLY": (1, 0, 1), "TOTAL": (4, 15, 13)}
     nothing = metrics.bucket_totals(metrics.reconcile(current.limit(0), proposed.limit(0))).collect()
-    assert [tuple(r) for r in nothing] == [("TOTAL", 0, 0, 0)]
+    assert [tuple(r) for r in nothing] == [("TOTAL", 0, None, None)]
 
 
 def test_value_change_is_rounded_once(spark):
