@@ -13,11 +13,12 @@ test, planned as a sort-merge or broadcast hash join, never a nested loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import calendar_days, canonical_integer, lenient_integer
 from ledgerline.operators.ranges import running_in_ranges
+from ledgerline.sources.store import broadcast_if_small, cut_lineage
 
 TRANSFER_PATH = "TRANSFER_REQUEST_ID_TO_REPORT_ACTION_STEP"
 CARD_PATH = "CARD_PLASTIC_TRANSACTION_ID_TO_REPORT_ACTION_STEP"
@@ -25,6 +26,9 @@ DIRECT_DEBIT_PATH = "DIRECT_DEBIT_TO_BALANCE_TRANSACTION_TO_REPORT_ACTION_STEP"
 
 EXCLUDED_GROUP = "FRAUD"
 LOOKBACK_DAYS = 90
+# Cases of one profile beyond which they are joined in time bins, and the length of a bin.
+BUSY_OWNER_CASES = 1000
+BIN_DAYS = 30
 
 MOVEMENT_COLUMNS = (
     "transaction_profile_id", "action_completed_at_timestamp", "action_amount_gbp",
@@ -156,10 +160,11 @@ def case_links(subjects: DataFrame, resolutions: DataFrame) -> DataFrame:
     ).select("profile_id", *CASE_COLUMNS)
 
 
-def interval_join(labelled: DataFrame, cases: DataFrame, how: str = "inner") -> DataFrame:
+def interval_join(labelled: DataFrame, cases: DataFrame, how: str = "inner", also: Column | None = None) -> DataFrame:
     """Cases of the movement owner whose link time lies in ``[from, to)``.
 
     With ``how="left"`` rows without such a case stay, with NULL case columns.
+    ``also`` is one more condition on both sides.
     """
     c = cases.withColumnRenamed("profile_id", "_case_profile_id")
     cond = (
@@ -167,7 +172,37 @@ def interval_join(labelled: DataFrame, cases: DataFrame, how: str = "inner") ->
         & (F.col("case_link_timestamp") >= F.col("label_value_active_from"))
         & (F.col("case_link_timestamp") < F.col("label_value_active_to"))
     )
-    return labelled.join(c, cond, how).drop("_case_profile_id")
+    return labelled.join(c, cond if also is None else cond & also, how).drop("_case_profile_id")
+
+
+def interval_join_by_time(labelled: DataFrame, cases: DataFrame, busy_cases: int = BUSY_OWNER_CASES,
+                          bin_days: int = BIN_DAYS) -> DataFrame:
+    """``interval_join`` that does not compare every interval of a busy owner with every case.
+
+    Owners with more than ``busy_cases`` cases are joined on the owner and a
+    time bin.  A case lies in one bin and an interval spans several, up to the
+    owner's last case, so each link is found once and the owner's rows spread
+    over many tasks.
+    """
+    busy = cut_lineage(cases.groupBy("profile_id").agg(
+        F.count("case_link_timestamp").alias("n"), F.max("case_link_timestamp").alias("_last")).where(
+        F.col("n") > busy_cases).drop("n"))
+    if busy.isEmpty():
+        return interval_join(labelled, cases)
+    busy = broadcast_if_small(busy)
+    owners = busy.withColumnRenamed("profile_id", "transaction_profile_id")
+
+    def time_bin(ts: str) -> Column:
+        return F.floor(F.unix_date(F.col(ts).cast("date")) / bin_days)
+
+    spans = labelled.where(F.col("label_value_active_from") < F.col("label_value_active_to")).join(
+        owners, "transaction_profile_id").where(F.col("label_value_active_from") <= F.col("_last")).select(
+        *labelled.columns, F.explode(F.sequence(time_bin("label_value_active_from"), F.least(
+            time_bin("label_value_active_to"), time_bin("_last")))).alias("_bin"))
+    binned = cases.join(busy, "profile_id", "left_semi").withColumn("_case_bin", time_bin("case_link_timestamp"))
+    ordinary = labelled.join(owners, "transaction_profile_id", "left_anti").select(*labelled.columns)
+    return interval_join(ordinary, cases).unionByName(
+        interval_join(spans, binned, also=F.col("_bin") == F.col("_case_bin")).drop("_bin", "_case_bin"))
 
 
 def rank_case_links(linked: DataFrame) -> DataFrame:

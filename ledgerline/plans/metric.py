@@ -16,6 +16,7 @@ from ledgerline.operators.linking import (
     case_links,
     exclude_label_group,
     interval_join,
+    interval_join_by_time,
     movement_bridge,
     rank_case_links,
     resolve_entities,
@@ -79,7 +80,7 @@ def investigation_base(src: Sources, intervals: DataFrame | None = None) -> Data
     reconstruction and join chain for the second read would cost far more
     than writing the links once.
     """
-    joined = cut_lineage(interval_join(labelled_movements_of(src, intervals), cases_of(src)))
+    joined = cut_lineage(interval_join_by_time(labelled_movements_of(src, intervals), cases_of(src)))
     return rank_case_links(joined).select(*BASE_COLUMNS)
 
 

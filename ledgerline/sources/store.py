@@ -15,6 +15,7 @@ import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.versions import VersionedTables
 
@@ -65,6 +66,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = 100_000) -> DataFrame:
+    """``rows`` marked for a broadcast if there are at most ``limit`` of them, else as they are.
+
+    For narrow rows that are cheap to count, such as stored ones, whose size Spark's planner does not know.
+    """
+    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+
+
 def source_tag(source_dir: str) -> str:
     """A readable, collision-free folder name for one source directory."""
     base = re.sub(r"[^A-Za-z0-9_.-]", "_", source_dir.rstrip("/").split("/")[-1]) or "source"

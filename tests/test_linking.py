@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -46,6 +47,27 @@ def test_cases_link_inside_the_half_open_interval(spark):
     assert sorted(r.case_id_inv for r in linking.interval_join(labelled, cases).collect()) == [1, 2]
 
 
+def test_busy_owners_are_joined_in_time_bins(spark):
+    rng = random.Random(7)
+    start = dt.datetime(2025, 1, 1)
+
+    def moment():
+        return rng.choice([None, *[start + dt.timedelta(hours=rng.randint(0, 9000)) for _ in range(12)]])
+
+    # Owner 1 has most cases; ends may be missing, open or before the start.
+    labelled = [(i, rng.choice([1, 1, 2, 3, None]), moment(), rng.choice([moment(), dt.datetime(9999, 1, 1)])) for i in range(150)]
+    cases = [(rng.choice([1, 1, 1, 2, 4]), i, moment()) for i in range(300)]
+    expected = sorted((i, case) for i, owner, begin, end in labelled for profile, case, at in cases
+                      if owner == profile and begin and end and at and begin <= at < end)
+    left = spark.createDataFrame(labelled, "i int, transaction_profile_id bigint, label_value_active_from timestamp_ntz, "
+                                           "label_value_active_to timestamp_ntz")
+    right = spark.createDataFrame(cases, "profile_id bigint, case_id_inv bigint, case_link_timestamp timestamp_ntz")
+    for busy, days in ((100, 7), (0, 30), (1000, 30)):
+        out = linking.interval_join_by_time(left, right, busy, days)
+        assert sorted((r.i, r.case_id_inv) for r in out.collect()) == expected
+        assert out.columns == linking.interval_join(left, right).columns
+
+
 def test_reconciliation_totals(spark):
     schema = "money_movement_id string, action_amount_gbp decimal(18,2)"
     current = spark.createDataFrame([("a", Decimal(10)), ("b", Decimal(5)), ("c", None)], schema)
