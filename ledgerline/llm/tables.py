@@ -54,8 +54,3 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     totals = rows.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("rows_of_label"))
     picked = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label).drop("_n")
     return picked.join(totals, F.col(label) == F.col("_label")).drop("_label")
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = 100_000) -> DataFrame:
-    """``rows`` marked for a broadcast if there are at most ``limit`` of them, else as they are."""
-    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
