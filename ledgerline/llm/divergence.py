@@ -29,7 +29,7 @@ from ledgerline.sources.store import broadcast_if_small, cut_lineage
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 SCALE = 10**9
 TERM_BYTES = byte_class([(0x61, 0x7A), (0x80, 0xFF)])
 
