@@ -36,7 +36,7 @@ TOP = 2000
 # A phrase goes if a longer one that holds it reaches this share (in percent) of its count.
 COVERED_PERCENT = 100
 # Texts counted at once, in bytes, and bits of the map of frequent phrases.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 4 << 20
 MAP_BITS = 1 << 26
 
 PIECE_ENDS = byte_class([(b, b) for b in b".,;:!?"] + [(0x0A, 0x0D)])
