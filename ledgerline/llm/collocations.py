@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.runs import codes_of, hashes_of, joint_key, split_runs, text_slices
 from ledgerline.llm.tables import corpus_table, utf8
 from ledgerline.llm.words import byte_class, kgrams
-from ledgerline.sources.store import cut_lineage
+from ledgerline.sources.store import broadcast_if_small, cut_lineage
 
 LONGEST = 5
 MIN_COUNT = 100
@@ -42,11 +42,12 @@ MAP_BITS = 1 << 26
 PIECE_ENDS = byte_class([(b, b) for b in b".,;:!?"] + [(0x0A, 0x0D)])
 WORD_BYTES = ~(PIECE_ENDS | byte_class([(0x20, 0x20), (0x09, 0x09)]))
 
-COUNTS = "lang string, phrase string, slot bigint, a bigint"
+# Language and phrase form one column, with a tab between them, to keep the many counted rows short.
+COUNTS = "key string, a bigint"
 
 
 def _count(batches: Iterator[pa.RecordBatch], words: int, frequent: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of ``words`` words in each slice of texts, with their places in the bitmap.
+    """Counts of the phrases of ``words`` words in each slice of texts.
 
     The empty phrase stands for every word, so its count is the size of the language.
     """
@@ -58,7 +59,7 @@ def _count(batches: Iterator[pa.RecordBatch], words: int, frequent: Broadcast |
         lang_of = lang_of[runs.text]
         if words == 1:
             sizes = np.bincount(lang_of, minlength=len(names))
-            yield _counts(names, pa.array([""] * len(names)), np.zeros(len(names), np.int64), sizes)
+            yield _counts(names, pa.array([""] * len(names)), sizes)
         if len(codes) < words:
             continue
         hashes = runs.hashes ^ hashes_of(names)[lang_of]
@@ -73,12 +74,19 @@ def _count(batches: Iterator[pa.RecordBatch], words: int, frequent: Broadcast |
         at = at[first]
         parts = [distinct.take(pa.array(codes[at + i])) for i in range(words)]
         phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())).cast("string")
-        yield _counts(names.take(pa.array(lang_of[at])), phrases, _slots(kgrams(hashes, words)[at]), counts)
+        yield _counts(names.take(pa.array(lang_of[at])), phrases, counts)
 
 
-def _counts(lang: pa.Array, phrase: pa.Array, slot: np.ndarray, a: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(slot, pa.int64()), pa.array(a, pa.int64())],
-                                      ["lang", "phrase", "slot", "a"])
+def _counts(lang: pa.Array, phrase: pa.Array, a: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, phrase, "\t"), pa.array(a, pa.int64())], ["key", "a"])
+
+
+def _places(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Where phrases of ``words`` words stand in the bitmap."""
+    for batch in batches:
+        hashes = split_runs(batch.column("phrase").cast("binary"), WORD_BYTES).hashes
+        hashes = hashes ^ np.repeat(hashes_of(batch.column("lang")), words)
+        yield pa.RecordBatch.from_arrays([pa.array(_slots(kgrams(hashes, words)[::words]))], ["slot"])
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -90,10 +98,11 @@ def _set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bits of all ``slot`` values; at most ``MAP_BITS / 8`` bytes reach the driver."""
+def _bitmap(phrases: DataFrame, words: int) -> np.ndarray:
+    """A bit for each phrase; at most ``MAP_BITS / 8`` bytes reach the driver."""
     place = F.col("slot") + 1
-    rows = phrases.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+    slots = phrases.select("lang", "phrase").mapInArrow(partial(_places, words=words), "slot bigint")
+    rows = slots.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros(MAP_BITS // 8, np.uint8)
     for block, part in rows.toLocalIterator():
@@ -110,12 +119,14 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, min_count: int =
     frequent, levels = None, []
     for words in range(1, longest + 1):
         counted = texts.mapInArrow(partial(_count, words=words, frequent=frequent), COUNTS)
-        level = cut_lineage(
-            counted.groupBy("lang", "phrase").agg(F.any_value("slot").alias("slot"), F.sum("a").alias("a"))
-            .where((F.col("a") >= min_count) | (F.col("phrase") == "")))
-        frequent = documents.sparkSession.sparkContext.broadcast(_bitmap(level.where(F.col("phrase") != "")))
-        levels.append(level.select(
-            "lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(words).alias("words"), "a"))
+        phrase = F.substring_index("key", "\t", -1)
+        level = cut_lineage(counted.groupBy("key").agg(F.sum("a").alias("a")).select(
+            F.left("key", F.length("key") - F.length(phrase) - 1).alias("lang"), phrase.alias("phrase"),
+            F.when(phrase == "", 0).otherwise(words).alias("words"), "a").where(
+            (F.col("a") >= min_count) | (F.col("words") == 0)))
+        levels.append(level)
+        if words < longest:
+            frequent = documents.sparkSession.sparkContext.broadcast(_bitmap(level.where(F.col("words") > 0), words))
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)
@@ -147,7 +158,7 @@ def cohesion(counts: DataFrame) -> DataFrame:
     score = F.expr("(1000BD * cast(a as decimal(19,0)) * cast(n as decimal(19,0))) "
                    "div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
     cut = F.min(F.struct(score.alias("score"), "k", "l", "r", "n")).alias("cut")
-    return in_suffix_order.join(sizes, "lang").groupBy("lang", "phrase", "words", "a").agg(cut).select(
+    return in_suffix_order.join(broadcast_if_small(sizes), "lang").groupBy("lang", "phrase", "words", "a").agg(cut).select(
         "lang", "phrase", "words", "a", "cut.l", "cut.r", "cut.n", "cut.score")
 
 

@@ -46,7 +46,7 @@ def made_up_rows():
     for i in range(160):
         text = "".join(rng.choice(rng.choice((words, parts))) + rng.choice([" ", " ", " ", "\t", ". ", ",", "\n"])
                        for _ in range(rng.randint(0, 60)))
-        rows.append((i, text, rng.choice(["en", "de", None, "und"]), "web"))
+        rows.append((i, text, rng.choice(["en", "de", None, "und", "a\tb"]), "web"))
     return rows + [(900, None, "en", "web"), (901, "", None, None), (902, " ,; \n", "fr", "web"), (903, "x " * 5000, "en", None)]
 
 
