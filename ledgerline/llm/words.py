@@ -35,14 +35,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _MIX | np.uint64(1)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def powers(base: int) -> np.ndarray:
-        values = np.full(size, base, np.uint64)
-        values[0] = 1
-        return np.cumprod(values, dtype=np.uint64)
+# Powers are kept for this many exponents; a higher one is a product of two.
+_POWERS = 1 << 20
 
-    return powers(BASE), powers(INVERSE)
+
+@lru_cache(maxsize=4)
+def _powers(base: int) -> np.ndarray:
+    values = np.full(_POWERS, base, np.uint64)
+    values[0] = 1
+    return np.cumprod(values, dtype=np.uint64)
+
+
+def _running_sums(low: np.ndarray) -> np.ndarray:
+    """Sums of all bytes before each place, each byte weighted by the power of the base for its own place."""
+    sums = np.zeros(len(low) + 1, np.uint64)
+    for block, start in enumerate(range(0, len(low), _POWERS)):
+        part = low[start:start + _POWERS].astype(np.uint64) + np.uint64(1)
+        part *= _powers(BASE)[:len(part)]
+        sums[start + 1:start + 1 + len(part)] = part * np.uint64(pow(BASE, block * _POWERS, 1 << 64))
+    return np.cumsum(sums, out=sums)
 
 
 @dataclass
@@ -57,7 +68,10 @@ class Words:
 
     def stretch(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of lower-cased byte stretches; equal stretches hash alike wherever they stand."""
-        return mixed((self.sums[ends] - self.sums[starts]) * _powers(1 << int(len(self.sums)).bit_length())[1][starts])
+        sums = (self.sums[ends] - self.sums[starts]) * _powers(INVERSE)[starts % _POWERS]
+        if len(self.sums) > _POWERS:
+            sums *= _powers(pow(INVERSE, _POWERS, 1 << 64))[starts // _POWERS]
+        return mixed(sums)
 
     @property
     def hashes(self) -> np.ndarray:
@@ -80,10 +94,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC) -> Words
     changes = inside[1:] != inside[:-1]
     starts = np.flatnonzero(inside[1:] & (changes | edge))
     ends = np.flatnonzero(inside[:-1] & (changes | edge))
-    sums = np.zeros(len(low) + 1, np.uint64)
-    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * _powers(1 << int(len(sums)).bit_length())[0][:len(low)],
-              out=sums[1:])
-    return Words(starts, ends, np.searchsorted(starts, bounds), bounds, sums)
+    return Words(starts, ends, np.searchsorted(starts, bounds), bounds, _running_sums(low))
 
 
 def kgrams(hashes: np.ndarray, k: int) -> np.ndarray:
