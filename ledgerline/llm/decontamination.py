@@ -3,8 +3,10 @@
 Documents and items are cut into words, and of every window of consecutive
 word 5-grams only the least hash is kept as a fingerprint.  Two texts that
 share ten words in a row always share a fingerprint.  Matching fingerprints
-are joined and each match is extended over all equal words around it, so every
-shared span of ten words or more is found whole.  Items of fewer words have a
+are joined, once per place in a document and item, and each match is extended
+over every ten words around it that the item holds too, so every shared span of
+ten words or more is found whole.  The work grows with the words of a document,
+also where both texts repeat a word many times.  Items of fewer words have a
 single fingerprint, of all their words, and match only as a whole.
 
 The join is a hash join whose build side, the benchmark's fingerprints, is
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import byte_slices, corpus_table, utf8
-from ledgerline.llm.words import Postings, kgrams, split_words, winnow
+from ledgerline.llm.words import BASE, Postings, kgrams, mixed, split_words, winnow
 
 SPAN_WORDS = 10
 GRAM_WORDS = 5
@@ -32,13 +34,17 @@ SCAN_BYTES = 1 << 20
 HITS = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
 
+def item_windows(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Hashes that tell apart windows of words and the items that hold them."""
+    return mixed(windows * np.uint64(BASE) + items.astype(np.uint64))
+
+
 @dataclass
 class ItemIndex:
-    """Fingerprints of a block of benchmark items, and the words to extend matches over."""
+    """Fingerprints of a block of benchmark items, and the windows of words to extend matches over."""
 
     names: list[str]
-    hashes: np.ndarray
-    first: np.ndarray
+    windows: np.ndarray  # sorted
     long: Postings
     short: dict[int, Postings]
 
@@ -47,44 +53,53 @@ class ItemIndex:
         words = split_words(pa.array([text for _, text in items], pa.binary()))
         hashes, counts = words.hashes, np.diff(words.first)
         at, prints = winnow(words, k, span - k + 1)
-        owner = words.text_of(at)
+        prints, owner = np.unique(np.stack([prints, words.text_of(at).astype(np.uint64)]), axis=1)
+        owner = owner.astype(np.int64)
+        windows = kgrams(hashes, span)
+        starts = np.arange(len(windows))
+        item = words.text_of(starts)
+        whole = starts + span <= words.first[item + 1]
         short = {}
         for size in np.unique(counts[(counts > 0) & (counts < span)]).tolist():
             texts = np.flatnonzero(counts == size)
             short[size] = Postings.build(
                 kgrams(hashes, size)[words.first[texts]], texts, np.zeros(len(texts), np.int64))
-        return cls([name for name, _ in items], hashes, words.first,
-                   Postings.build(prints, owner, at - words.first[owner]), short)
+        return cls([name for name, _ in items], np.unique(item_windows(windows[whole], item[whole])),
+                   Postings.build(prints, owner, np.zeros(len(owner), np.int64)), short)
 
     def matches(self, texts: pa.Array, span: int = SPAN_WORDS, k: int = GRAM_WORDS) -> tuple[np.ndarray, dict]:
         """Word counts, and per text with a match its word spans and item numbers."""
         words = split_words(texts)
         hashes, found = words.hashes, {}
 
-        def add(text: int, start: int, end: int, item: int) -> None:
-            spans, items = found.setdefault(text, ([], set()))
-            spans.append((int(start), int(end)))
-            items.add(item)
+        def add(starts: np.ndarray, size: int, items: np.ndarray) -> None:
+            """Adds occurring windows of ``size`` words; those that overlap or touch in a row become one span."""
+            text = words.text_of(starts)
+            for pair in np.unique(text * len(self.names) + items).tolist():
+                t, i = divmod(pair, len(self.names))
+                found.setdefault(t, ([], set()))[1].add(i)
+            new = np.flatnonzero((np.diff(starts, prepend=-size - 1) > size) | (np.diff(text, prepend=-1) != 0))
+            last = np.append(new[1:], len(starts))[:len(new)] - 1
+            for t, a, b in zip(text[new].tolist(), starts[new].tolist(), (starts[last] + size).tolist()):
+                found[t][0].append((a - int(words.first[t]), b - int(words.first[t])))
 
         at, prints = winnow(words, k, span - k + 1)
         mine, theirs = self.long.look_up(prints)
-        text, item = words.text_of(at[mine]), self.long.text[theirs]
-        shift = at[mine] - words.first[text] - self.long.position[theirs]
-        for t, i, s in np.unique(np.stack([text, item, shift], 1), axis=0).tolist():
-            document = hashes[words.first[t]:words.first[t + 1]]
-            passage = self.hashes[self.first[i]:self.first[i + 1]]
-            begin, end = max(0, s), min(len(document), s + len(passage))
-            same = np.zeros(end - begin + 2, np.int8)
-            same[1:-1] = document[begin:end] == passage[begin - s:end - s]
-            change = np.diff(same)
-            for a, b in zip(np.flatnonzero(change == 1), np.flatnonzero(change == -1)):
-                if b - a >= span:
-                    add(t, begin + a, begin + b, i)
+        if len(mine):
+            windows, place, item = kgrams(hashes, span), at[mine], self.long.text[theirs]
+            text = words.text_of(place)
+            # Every shared window holds a shared fingerprint, so it starts at most this far before one.
+            for back in range(span - k + 1):
+                start = place - back
+                inside = (start >= words.first[text]) & (start + span <= words.first[text + 1])
+                start, owner = start[inside], item[inside]
+                wanted = item_windows(windows[start], owner)
+                same = self.windows[np.minimum(np.searchsorted(self.windows, wanted), len(self.windows) - 1)] == wanted
+                add(start[same], span, owner[same])
         for size, postings in self.short.items():
             mine, theirs = postings.look_up(kgrams(hashes, size))
-            for t, word, i in zip(words.text_of(mine).tolist(), mine.tolist(), postings.text[theirs].tolist()):
-                if word + size <= words.first[t + 1]:
-                    add(t, word - words.first[t], word - words.first[t] + size, i)
+            inside = mine + size <= words.first[words.text_of(mine) + 1]
+            add(mine[inside], size, postings.text[theirs[inside]])
         return np.diff(words.first), found
 
 
@@ -129,7 +144,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, block_bytes: int
     Words are runs of digits, letters and non-ASCII characters, A-Z in lower
     case.  Spans count words from 0, end exclusive.  NULL texts have no words;
     items with a NULL id or no words match nothing; items that share an id count
-    once.  An earlier column of that name is replaced and all others stay.
+    once.  An empty documents table gives an empty result, an empty benchmark no
+    hits.  An earlier column of that name is replaced and all others stay.
     """
     benchmark = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string").alias("item"), utf8("text").alias("text"))

@@ -57,6 +57,24 @@ def test_hits_equal_plain_search(spark, documents, block_bytes):
         assert (h.n_words, sum(s.end - s.start for s in h.spans), sorted(h["items"])) == plain_hits(r.text, items)
 
 
+def test_long_repetitive_texts_meet_repetitive_items(documents, spark):
+    items = spark.createDataFrame([(1, "a " * 60), (2, "b a " * 30), (3, "c " * 9)], "item_id bigint, text string")
+    texts = ["a " * 500_000, "a b " * 100_000 + "x", "c " * 8, "x " + "c " * 200_000]
+    rows = decontamination.benchmark_hits(documents(list(enumerate(texts))), items).orderBy("doc_id").collect()
+    assert [([tuple(s) for s in r.benchmark_hits.spans], r.benchmark_hits["items"]) for r in rows] == [
+        ([(0, 500_000)], ["1"]), ([(0, 200_000)], ["2"]), ([], []), ([(1, 200_001)], ["3"])]
+
+
+def test_empty_tables_and_clashing_columns(spark, documents):
+    nothing = spark.createDataFrame([], "item_id bigint, text string")
+    some = spark.createDataFrame([(1, "one two")], "item_id bigint, text string")
+    table = documents([(1, "one two"), (1, "one two"), (None, None)]).selectExpr("*", "7 as item", "'x' as benchmark_hits")
+    rows = decontamination.benchmark_hits(table, nothing).collect()
+    assert [(r.benchmark_hits.spans, r.item) for r in rows] == [([], 7)] * 3
+    assert decontamination.benchmark_hits(table.limit(0), some).count() == 0
+    assert sorted(r.benchmark_hits["items"] for r in decontamination.benchmark_hits(table, some).collect()) == [[], ["1"], ["1"]]
+
+
 def test_query_columns(spark, documents, tmp_path):
     passage = "one two three four five six seven eight nine ten eleven"
     documents([(1, "x " + passage + " y"), (2, "clean"), (3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
