@@ -21,8 +21,9 @@ from ledgerline.llm.tables import byte_slices, corpus_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-# Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Characters of words that a worker remembers before it starts afresh, and what each word counts beside its own.
+REMEMBERED_CHARACTERS = 12_000_000
+WORD_OVERHEAD = 20
 # SentencePiece writes a space as this character; in a text it means a space too.
 SPACE = "▁"
 _PARTS = re.compile(" +[^ ]*|[^ ]+")
@@ -36,6 +37,7 @@ class TokenCounter:
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         self.cuts = not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.known: dict[str, int] = {}
+        self.remembered = 0
 
     def parts(self, text: str) -> list[str]:
         """Parts whose token counts add up to the text's; the model itself puts a space before each."""
@@ -49,9 +51,11 @@ class TokenCounter:
         return [first, *(part[1:] or SPACE for part in rest)]
 
     def learn(self, parts: set[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.remembered > REMEMBERED_CHARACTERS:
             self.known.clear()
+            self.remembered = 0
         new = list(parts - self.known.keys())
+        self.remembered += sum(map(len, new)) + WORD_OVERHEAD * len(new)
         self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
         self.known[SPACE] = 1  # one space at the end of a text
 
@@ -82,7 +86,8 @@ def count_tokens(documents: DataFrame, model: bytes, limit: int = TOKEN_LIMIT) -
 
     Begin, end and other added tokens are not counted, and their names inside a
     text are ordinary text.  A NULL text counts as empty: 0 bytes, 0 tokens.
-    Repeated rows and NULL ids stay; other columns are ignored.
+    Repeated rows and NULL ids stay, an empty table gives an empty result, and
+    other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     return documents.select(
