@@ -27,8 +27,6 @@ WINDOW = 2
 BAND = 12
 # Template words for each of which a text shares one fingerprint at least; an unchanged text shares one for every two.
 WORDS_PER_PRINT = 16
-# Earlier fingerprints that a chain may go on from.
-LOOK_BACK = 512
 MIN_COVERAGE = 0.8
 SCAN_BYTES = 1 << 20
 LICENSES = "array<struct<license:string,coverage:double,start:int,end:int>>"
@@ -82,8 +80,12 @@ def chains(at: np.ndarray, position: np.ndarray, longest_gap: int) -> list[list[
     inserted or missing between counts most.
     """
     score, before = np.ones(len(at)), np.full(len(at), -1)
+    # Matches before these lie too far back for any place of the template.
+    reach = np.searchsorted(at, at - longest_gap - int(position.max(initial=0)))
     for j in range(1, len(at)):
-        low = max(0, j - LOOK_BACK)
+        low = int(reach[j])
+        if low == j:
+            continue
         ahead, further = at[j] - at[low:j], position[j] - position[low:j]
         change = np.abs(ahead - further)
         value = np.where((ahead > 0) & (further > 0) & (change <= longest_gap),

@@ -20,6 +20,14 @@ def plain_common(a, b):
     return row[-1]
 
 
+def test_a_chain_goes_on_behind_any_number_of_other_matches():
+    # Between the fifth and the sixth matching place stand 900 matches of the template's last words.
+    at = np.array([0, 1, 2, 3, 4, *range(10, 910), 915, 916, 917])
+    position = np.array([0, 1, 2, 3, 4, *[990] * 900, 5, 6, 7])
+    longest = licenses.chains(at, position, 1000)[0]
+    assert longest == [0, 1, 2, 3, 4, 905, 906, 907]
+
+
 def test_alignment_counts_common_words_in_order():
     rng = random.Random(1)
     for _ in range(200):
