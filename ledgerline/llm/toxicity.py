@@ -50,8 +50,10 @@ _TWICE, _ALL_TWICE = re.compile(rb"(.)\1"), re.compile(rb"(?:(.)\1)+")
 _APART = re.compile(rb"(?<![a-z0-9])[a-z0-9@$!|](?:([ ._*-])[a-z0-9@$!|](?![a-z0-9])){2,}")
 # Beginnings of a word that count as features besides the word itself, in bytes.
 BEGINNINGS = (4, 5, 6)
-# Tokens whose readings are kept for the next time they occur.
-KEPT_READINGS = 1 << 17
+# Tokens whose readings are kept for the next time they occur, and the longest of them.
+KEPT_READINGS, KEPT_BYTES = 1 << 17, 64
+# Letters after which the likeliest spelling so far is settled even if others are still open.
+SETTLED_LETTERS = 4096
 
 
 def character_counts(documents: DataFrame) -> DataFrame:
@@ -84,32 +86,48 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return np.log(chance).astype(np.float32)
 
 
+def _letter_code(letter: str) -> int:
+    return ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
+
+
 def restore(token: bytes, model: np.ndarray, doubled: bool = False, apart: bool = False) -> bytes:
     """The likeliest plain spelling of one lower-case token without separators.
 
     With ``doubled`` a letter written twice may stand for one; with ``apart`` a
     new word may begin at every letter.
     """
-    lattice: list[tuple[str, ...]] = []
+    settled: list[str] = []
+    paths, steps = {(0, 0, 0): (0.0, "")}, 0
     for run in re.finditer(r"(.)\1*", token.decode("utf-8", "replace")):
         letters = LOOKALIKES.get(run[1], run[1])
         copies = (1, 2) if len(run[0]) > 2 - doubled else (len(run[0]),)
         options = tuple(x * n for x in letters for n in copies)
-        lattice.append(options + tuple(" " + x for x in options) if apart and lattice else options)
-    paths = {(0, 0, 0): (0.0, "")}
-    for options in lattice:
+        if apart and steps:
+            options += tuple(" " + x for x in options)
+        steps += 1
+        if len(paths) == 1 or steps % SETTLED_LETTERS == 0:
+            # With a single open context, all spellings still possible begin alike.
+            context, (_, text) = max(paths.items(), key=lambda path: path[1])
+            settled.append(text)
+            paths = {context: (0.0, "")}
+            if len(options) == 1:
+                settled.append(options[0])
+                codes = [*context, *map(_letter_code, options[0])]
+                paths = {tuple(codes[-3:]): (0.0, "")}
+                continue
         reached: dict[tuple, tuple[float, str]] = {}
         for context, (score, text) in paths.items():
             for option in options:
                 at, total = context, score
                 for letter in option:
-                    code = ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
-                    total += float(model[at][code])
+                    code = _letter_code(letter)
+                    total += model.item(*at, code)
                     at = (*at[1:], code)
                 if at not in reached or (total, text + option) > reached[at]:
                     reached[at] = (total, text + option)
         paths = reached
-    return max((score + float(model[at][0]), text) for at, (score, text) in paths.items())[1].encode()
+    settled.append(max((score + model.item(*at, 0), text) for at, (score, text) in paths.items())[1])
+    return "".join(settled).encode()
 
 
 def readings(token: bytes, model: np.ndarray, apart: bool = False) -> list[bytes]:
@@ -140,11 +158,15 @@ def disguised_words(text: bytes, model: np.ndarray, known: dict[bytes, list[byte
     found = []
     for i in np.unique(np.searchsorted(edges[::2], np.flatnonzero(place), "right") - 1).tolist():
         token = text[edges[2 * i]:edges[2 * i + 1]]
-        if token not in known:
+        if token in known:
+            found += known[token]
+            continue
+        read = readings(token, model)
+        found += read
+        if len(token) <= KEPT_BYTES:
             if len(known) >= KEPT_READINGS:
                 known.clear()
-            known[token] = readings(token, model)
-        found += known[token]
+            known[token] = read
     single = np.zeros(len(data) + 2, bool)
     single[1:-1] = plain | symbol
     alone = single[1:-1] & ~single[:-2] & ~single[2:]

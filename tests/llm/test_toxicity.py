@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -27,6 +28,26 @@ def test_disguises_are_undone():
     assert toxicity.disguised_words(b"zo0t", model) == [b"zoot"]
 
 
+def test_the_likeliest_spelling_is_found_in_tokens_of_any_length():
+    rng = random.Random(8)
+    model = np.log(np.random.default_rng(8).dirichlet(np.ones(toxicity.CODES), (toxicity.CODES,) * 3)).astype(np.float32)
+
+    def score(text):
+        codes = [0, 0, 0, *(ord(c) - 96 if "a" <= c <= "z" else 0 for c in text), 0]
+        return sum(float(model[tuple(codes[i:i + 4])]) for i in range(len(codes) - 3))
+
+    for _ in range(100):
+        token = "".join(rng.choices("ab1|0x", k=rng.randint(1, 9)))
+        runs = ["".join(run) for _, run in itertools.groupby(token)]
+        options = [[x * n for x in toxicity.LOOKALIKES.get(run[0], run[0]) for n in ((1, 2) if len(run) > 2 else (len(run),))]
+                   for run in runs]
+        best = max(map("".join, itertools.product(*options)), key=score)
+        assert toxicity.restore(token.encode(), model).decode() == best
+    # Separate words between plain letters are settled one by one, however long the token is.
+    short = [toxicity.restore(b"xyz" + t + b"xyz", model)[3:-3] for t in (b"1a0", b"|b1")]
+    assert toxicity.restore(b"xyz1a0xyz|b1" * 20_000 + b"xyz", model) == (b"xyz" + short[0] + b"xyz" + short[1]) * 20_000 + b"xyz"
+
+
 def test_spaced_doubled_and_final_disguises_are_undone():
     model = plain_model("  you are a loser and an idiot or an ass hello all " * 50)
     cases = {"you are a l o s e r": b"loser", "a$$": b"ass", "what an a$$ !": b"ass", "iiddiioott": b"idiot", "4ss!": b"ass",
