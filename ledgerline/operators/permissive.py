@@ -61,11 +61,12 @@ def mark_starts_and_ends(annotated: DataFrame) -> DataFrame:
     )
 
 
-def pair_occurrences(marked: DataFrame) -> DataFrame:
+def pair_occurrences(marked: DataFrame, *more: str) -> DataFrame:
     """Give each start row the attributes of its paired end (NULL when none).
 
     NULL labels and scopes with a NULL column never pair, matching plain
-    equality on the pairing key.
+    equality on the pairing key.  ``more`` names further columns of the end to
+    hand over, each as ``end_<name>``.
     """
     roles = F.array(
         F.struct(F.lit("S").alias("role"), F.col("label").alias("pair_label"),
@@ -94,11 +95,12 @@ def pair_occurrences(marked: DataFrame) -> DataFrame:
         from_end("actor").alias("end_actor"),
         from_end("event_type").alias("end_event_type"),
         from_end("id").alias("end_event_id"),
+        *[from_end(c).alias(f"end_{c}") for c in more],
     ).where(F.col("role") == "S")
 
 
-def intervals_from_pairs(paired: DataFrame) -> DataFrame:
-    """Shape paired start rows into the intervals table."""
+def intervals_from_pairs(paired: DataFrame, *more: str) -> DataFrame:
+    """Shape paired start rows into the intervals table, followed by the columns ``more``."""
     return paired.select(
         surrogate_key(*SCOPE, "label", "id").alias("label_uid"),
         F.col("owner_entity_id").alias("label_owner_profile_id"),
@@ -114,6 +116,7 @@ def intervals_from_pairs(paired: DataFrame) -> DataFrame:
         F.col("end_event_type").alias("label_end_event_type"),
         F.col("id").alias("label_start_event_id"),
         F.col("end_event_id").alias("label_end_event_id"),
+        *more,
     )
 
 
