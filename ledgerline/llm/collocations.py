@@ -4,7 +4,10 @@ Counting goes one phrase length at a time.  A phrase can only be frequent if
 both phrases one word shorter within it are, so each pass over the texts skips
 the places where one of them is not.  What it needs for that is a bitmap of
 fixed size over the frequent phrases of the pass before; a bit that two phrases
-share costs work, never a result.
+share costs work, never a result.  Most different phrases are rare pairs, so
+pairs are first counted by short hashes.  A hash counts at least as often as
+each of its pairs, so none that is frequent gets lost, and only the pairs of
+frequent hashes are then counted as text, in one pass with phrases of three.
 
 The frequent phrases then form count streams that are merged in two orders.
 In prefix order a phrase meets the counts of its first words, in suffix order
@@ -16,7 +19,8 @@ stands alone.  Spark sorts the streams and merges them in lockstep.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.runs import codes_of, hashes_of, joint_key, split_runs, text_slices
+from ledgerline.llm.runs import Runs, codes_of, hashes_of, joint_key, split_runs, text_slices
 from ledgerline.llm.tables import corpus_table, utf8
 from ledgerline.llm.words import byte_class, kgrams
 from ledgerline.sources.store import broadcast_if_small, cut_lineage
@@ -38,6 +42,8 @@ COVERED_PERCENT = 100
 # Texts counted at once, in bytes, and bits of the map of frequent phrases.
 COUNTED_BYTES = 4 << 20
 MAP_BITS = 1 << 26
+# Different hashes of pairs: many more than pairs, yet short enough to move cheaply.
+PAIR_HASHES = 1 << 48
 
 PIECE_ENDS = byte_class([(b, b) for b in b".,;:!?"] + [(0x0A, 0x0D)])
 WORD_BYTES = ~(PIECE_ENDS | byte_class([(0x20, 0x20), (0x09, 0x09)]))
@@ -46,35 +52,69 @@ WORD_BYTES = ~(PIECE_ENDS | byte_class([(0x20, 0x20), (0x09, 0x09)]))
 COUNTS = "key string, a bigint"
 
 
-def _count(batches: Iterator[pa.RecordBatch], words: int, frequent: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of ``words`` words in each slice of texts.
+@dataclass
+class Places:
+    """The words of one slice of texts, and which phrases of ``mapped`` words are frequent there."""
 
-    The empty phrase stands for every word, so its count is the size of the language.
-    """
+    runs: Runs
+    names: pa.Array  # distinct languages
+    lang_of: np.ndarray  # number of the language of each word
+    hashes: np.ndarray
+    frequent: np.ndarray | None
+    mapped: int
+
+    @cached_property
+    def known(self) -> np.ndarray:
+        return _set(self.frequent, kgrams(self.hashes, self.mapped))
+
+    def of_phrases(self, words: int) -> np.ndarray:
+        """Where phrases of ``words`` words begin, without those that hold a phrase known as rare."""
+        at = np.arange(max(0, len(self.hashes) - words + 1))
+        at = at[self.runs.piece[at] == self.runs.piece[at + words - 1]]
+        for skipped in range(words - self.mapped + 1 if self.frequent is not None else 0):
+            at = at[self.known[at + skipped]]
+        return at
+
+
+def _slices(batches: Iterator[pa.RecordBatch], frequent: Broadcast | None, mapped: int) -> Iterator[Places]:
     for batch in text_slices(batches, "text", COUNTED_BYTES):
         lang, (lang_of, first_row) = batch.column("lang"), codes_of(batch.column("lang"))
         names = lang.take(pa.array(first_row))
         runs = split_runs(batch.column("text"), WORD_BYTES, PIECE_ENDS)
-        codes, distinct = runs.coded
         lang_of = lang_of[runs.text]
-        if words == 1:
-            sizes = np.bincount(lang_of, minlength=len(names))
-            yield _counts(names, pa.array([""] * len(names)), sizes)
-        if len(codes) < words:
-            continue
-        hashes = runs.hashes ^ hashes_of(names)[lang_of]
-        at = np.arange(len(codes) - words + 1)
-        whole = runs.piece[at] == runs.piece[at + words - 1]
-        if frequent is not None:
-            known = _set(frequent.value, kgrams(hashes, words - 1))
-            whole &= known[at] & known[at + 1]
-        at = at[whole]
-        key = joint_key([(lang_of[at], len(names)), *((codes[at + i], len(distinct)) for i in range(words))])
-        _, first, counts = np.unique(key, return_index=True, return_counts=True)
-        at = at[first]
-        parts = [distinct.take(pa.array(codes[at + i])) for i in range(words)]
-        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())).cast("string")
-        yield _counts(names.take(pa.array(lang_of[at])), phrases, counts)
+        hashes = runs.hashes ^ hashes_of(names)[lang_of] if len(lang_of) else np.empty(0, np.uint64)
+        yield Places(runs, names, lang_of, hashes, frequent and frequent.value, mapped)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Counts of hashed pairs of frequent words in each slice of texts."""
+    for places in _slices(batches, frequent, 1):
+        at = places.of_phrases(2)
+        if len(at):
+            pairs, counts = np.unique(kgrams(places.hashes, 2)[at] % np.uint64(PAIR_HASHES), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts)], ["pair", "a"])
+
+
+def _count(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...], frequent: Broadcast | None,
+           mapped: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases of each of ``lengths`` words in each slice of texts.
+
+    The empty phrase stands for every word, so its count is the size of the language.
+    """
+    for places in _slices(batches, frequent, mapped):
+        names, lang_of, (codes, distinct) = places.names, places.lang_of, places.runs.coded
+        if 1 in lengths:
+            yield _counts(names, pa.array([""] * len(names)), np.bincount(lang_of, minlength=len(names)))
+        for words in lengths:
+            at = places.of_phrases(words)
+            if not len(at):
+                continue
+            key = joint_key([(lang_of[at], len(names)), *((codes[at + i], len(distinct)) for i in range(words))])
+            _, first, counts = np.unique(key, return_index=True, return_counts=True)
+            at = at[first]
+            parts = [distinct.take(pa.array(codes[at + i])) for i in range(words)]
+            phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())).cast("string")
+            yield _counts(names.take(pa.array(lang_of[at])), phrases, counts)
 
 
 def _counts(lang: pa.Array, phrase: pa.Array, a: np.ndarray) -> pa.RecordBatch:
@@ -98,16 +138,15 @@ def _set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _bitmap(phrases: DataFrame, words: int) -> np.ndarray:
-    """A bit for each phrase; at most ``MAP_BITS / 8`` bytes reach the driver."""
+def _bitmap(slots: DataFrame) -> Broadcast:
+    """A bit for each value of ``slot``; at most ``MAP_BITS / 8`` bytes reach the driver."""
     place = F.col("slot") + 1
-    slots = phrases.select("lang", "phrase").mapInArrow(partial(_places, words=words), "slot bigint")
     rows = slots.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros(MAP_BITS // 8, np.uint8)
     for block, part in rows.toLocalIterator():
         bits[(block - 1) * len(part):block * len(part)] = np.frombuffer(bytes(part), np.uint8)
-    return bits
+    return slots.sparkSession.sparkContext.broadcast(bits)
 
 
 def phrase_counts(documents: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
@@ -116,20 +155,27 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, min_count: int =
     The empty phrase (0 words) of a language carries the number of all its words.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8("text").alias("text"))
-    frequent, levels = None, []
-    for words in range(1, longest + 1):
-        counted = texts.mapInArrow(partial(_count, words=words, frequent=frequent), COUNTS)
+
+    def counted(lengths: tuple[int, ...], frequent: Broadcast | None = None, mapped: int = 0) -> DataFrame:
+        counts = texts.mapInArrow(partial(_count, lengths=lengths, frequent=frequent, mapped=mapped), COUNTS)
         phrase = F.substring_index("key", "\t", -1)
-        level = cut_lineage(counted.groupBy("key").agg(F.sum("a").alias("a")).select(
+        return cut_lineage(counts.groupBy("key").agg(F.sum("a").alias("a")).select(
             F.left("key", F.length("key") - F.length(phrase) - 1).alias("lang"), phrase.alias("phrase"),
-            F.when(phrase == "", 0).otherwise(words).alias("words"), "a").where(
+            F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"), "a").where(
             (F.col("a") >= min_count) | (F.col("words") == 0)))
-        levels.append(level)
-        if words < longest:
-            frequent = documents.sparkSession.sparkContext.broadcast(_bitmap(level.where(F.col("words") > 0), words))
-    counts = levels[0]
-    for level in levels[1:]:
-        counts = counts.unionByName(level)
+
+    def frequent_phrases(words: int) -> Broadcast:
+        phrases = counts.where(F.col("words") == words).select("lang", "phrase")
+        return _bitmap(phrases.mapInArrow(partial(_places, words=words), "slot bigint"))
+
+    counts = counted((1,))
+    if longest > 1:
+        pairs = texts.mapInArrow(partial(_count_pairs, frequent=frequent_phrases(1)), "pair bigint, a bigint")
+        often = pairs.groupBy("pair").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
+        frequent = _bitmap(often.select((F.col("pair") % MAP_BITS).alias("slot")))
+        counts = counts.unionByName(counted((2, 3)[:longest - 1], frequent, 2))
+    for words in range(4, longest + 1):
+        counts = counts.unionByName(counted((words,), frequent_phrases(words - 1), words - 1))
     return counts
 
 
