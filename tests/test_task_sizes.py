@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import events
 from ledgerline.operators.permissive import label_intervals
+from ledgerline.operators.strict import reconstruct
 
 from builders import history, log_df
 from oracle import spark_rows
@@ -30,3 +31,8 @@ def test_tasks_of_intervals_do_not_grow_with_the_log(log, monkeypatch):
     intervals = label_intervals(log)
     assert largest_task(intervals) <= 60
     assert spark_rows(intervals) == expected
+
+
+def test_tasks_of_strict_histories_do_not_grow_with_the_log(log, monkeypatch):
+    monkeypatch.setattr(events, "TASK_ROWS", 30)
+    assert largest_task(reconstruct(events.strict_events(log))) <= 60
