@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import events
+from ledgerline.operators.long_histories import label_intervals_of_any_length
 from ledgerline.operators.permissive import label_intervals
 from ledgerline.operators.strict import reconstruct
 
@@ -33,6 +34,11 @@ def test_tasks_of_intervals_do_not_grow_with_the_log(log, monkeypatch):
     assert spark_rows(intervals) == expected
 
 
+def test_tasks_of_stored_intervals_do_not_grow_with_the_log(log, monkeypatch):
+    monkeypatch.setattr(events, "TASK_ROWS", 30)
+    assert largest_task(label_intervals_of_any_length(log)) <= 60
+
+
 def test_tasks_of_strict_histories_do_not_grow_with_the_log(log, monkeypatch):
     monkeypatch.setattr(events, "TASK_ROWS", 30)
     assert largest_task(reconstruct(events.strict_events(log))) <= 60
