@@ -9,6 +9,7 @@ from ledgerline.operators import events
 from ledgerline.operators.long_histories import label_intervals_of_any_length
 from ledgerline.operators.permissive import label_intervals
 from ledgerline.operators.strict import reconstruct
+from ledgerline.sources.versions import VersionedTables
 
 from builders import history, log_df
 from oracle import spark_rows
@@ -42,3 +43,17 @@ def test_tasks_of_stored_intervals_do_not_grow_with_the_log(log, monkeypatch):
 def test_tasks_of_strict_histories_do_not_grow_with_the_log(log, monkeypatch):
     monkeypatch.setattr(events, "TASK_ROWS", 30)
     assert largest_task(reconstruct(events.strict_events(log))) <= 60
+
+
+def test_tasks_that_store_a_bucket_do_not_grow_with_it(spark, log, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    version = VersionedTables(spark, str(tmp_path)).latest().next()
+    spark.conf.set(size, "4kb")
+    try:
+        version.write_buckets(log.repartition(10), "events", F.lit(0), [0])
+    finally:
+        spark.conf.set(size, before)
+    stored = version.read("events")
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 300
+    assert spark_rows(stored) == spark_rows(log)
