@@ -35,6 +35,11 @@ def test_tasks_of_intervals_do_not_grow_with_the_log(log, monkeypatch):
     assert spark_rows(intervals) == expected
 
 
+def test_logs_with_fewer_tasks_than_cores_are_divided_too(spark, log, monkeypatch):
+    monkeypatch.setattr(events, "TASK_ROWS", log.count() // spark.sparkContext.defaultParallelism + 1)
+    assert largest_task(events.select_events(log)) <= 2 * events.TASK_ROWS
+
+
 def test_tasks_of_stored_intervals_do_not_grow_with_the_log(log, monkeypatch):
     monkeypatch.setattr(events, "TASK_ROWS", 30)
     assert largest_task(label_intervals_of_any_length(log)) <= 60
